@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -31,6 +32,11 @@ def duck(base: str):
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] == "{":
+        try:
+            return ("json", _norm(json.loads(v)))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
