@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from keyline.functions.time import utc_day_of_ms, utc_hour_of_ms, utc_hour_start
 from keyline.operators import alarms, lateness, parsing, rolling, routing, windows
+from keyline.operators import partitioning as placement
 from keyline.operators.routing import THRESHOLD
+from keyline.sinks import payloads, writers
 from keyline.operators.scan import estimate_segment_width
 from keyline.sources.tables import read_table
 
@@ -281,3 +283,55 @@ def approx_distinct_sensors(spark: SparkSession, base: str, rsd: float = 0.01) -
     readings = sensor_feed_ingest(spark, base)
     return (readings.groupBy(utc_day_of_ms(F.col("event_ms")).alias("day"))
             .agg(F.approx_count_distinct("sensor_id", rsd).cast("double").alias("sensors")))
+
+
+# --- sinks -----------------------------------------------------------------------
+
+def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
+    """Hash ``sensor_temp``: latest value per sensor, as text (write with ``writers.write_hash``)."""
+    return payloads.hash_payload(sensor_feed_ingest(spark, base), "sensor_temp")
+
+
+def sensor_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One JSON document per reading for the ``sensor`` index, id ``partition-offset``."""
+    return payloads.document_payload(sensor_feed_ingest(spark, base), "sensor")
+
+
+def sensor_jdbc_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Table content after upserting every reading by sensor id (write with ``writers.upsert_rows``)."""
+    return payloads.jdbc_payload(sensor_feed_ingest(spark, base))
+
+
+def readings_by_day_write(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Readings with their event day; with ``out_path``, written partitioned by day and read back."""
+    rows = payloads.readings_by_day(sensor_feed_ingest(spark, base))
+    if out_path is None:
+        return rows
+    writers.write_partitioned_by_day(rows, out_path)
+    return spark.read.parquet(out_path)
+
+
+# --- placement -------------------------------------------------------------------
+
+def partition_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Readings hash-partitioned by sensor id; the rows themselves are unchanged."""
+    readings = sensor_feed_ingest(spark, base).select("partition", "offset", "sensor_id", "event_ms", "value")
+    return placement.partition_by_key(readings, ["sensor_id"])
+
+
+def shuffle_rows(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+    """Readings spread round-robin over ``n`` partitions (default: the session's parallelism)."""
+    n = n or spark.sparkContext.defaultParallelism
+    return placement.shuffle_rows(sensor_feed_ingest(spark, base), n)
+
+
+def gather_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Per-sensor reading counts (a reduced result) moved into one partition."""
+    counts = sensor_feed_ingest(spark, base).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    return placement.gather(counts)
+
+
+def partition_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, keys and hottest sensor per task after keying readings by sensor id."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return placement.partition_profile(sensor_feed_ingest(spark, base), "sensor_id", n)

@@ -293,3 +293,15 @@ SELECT make_timestamp(epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 3600000000)
        count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
        count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
 FROM classified GROUP BY 1"""
+
+SENSOR_JDBC_UPSERT = READINGS + """
+SELECT sensor_id AS id, arg_max(value, struct_pack(a := arrival_ts, p := "partition", o := "offset")) AS val
+FROM readings GROUP BY sensor_id"""
+
+READINGS_BY_DAY_WRITE = READINGS + """
+SELECT "partition", "offset", sensor_id, event_ms, value,
+       make_date(1970, 1, 1) + (event_ms // 86400000)::INTEGER AS day
+FROM readings"""
+
+PARTITION_BY_KEY = READINGS + """
+SELECT "partition", "offset", sensor_id, event_ms, value FROM readings"""

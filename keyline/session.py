@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,14 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor and the driver can
-    reach; the library never falls back to a machine-local folder there.
+    reach, and it must be set; only a local-mode session without one gets
+    a fresh folder in the system temporary directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="keyline-checkpoints-"))
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
