@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.time import parse_duration_ms
-from keyline.operators.parsing import arrival_order_cols
+from keyline.operators.parsing import MESSAGE_ID, arrival_order_cols
 from keyline.operators.rolling import arrival_segment
 from keyline.operators.scan import Lookback, RunningSum, ordered_scan
 
@@ -34,7 +34,7 @@ def jump_alarm(readings: DataFrame, threshold: float = 10.0,
     """
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(),
                        arrival_segment(readings, width_us),
-                       lookbacks=[Lookback("prev", F.col("value"), 1)])
+                       lookbacks=[Lookback("prev", F.col("value"), 1)], drop_copies=MESSAGE_ID)
     prev = F.get(F.col("prev"), 0)
     diff = F.abs(prev - F.col("value"))
     fired = prev.isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold))
@@ -68,7 +68,7 @@ def _rise_fold(times: Column, cancel_at: Column, duration_us: int) -> Column:
 
 def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
                    segment: Column, duration: str | int = "10 seconds",
-                   cancel_on_equal: bool = True) -> DataFrame:
+                   cancel_on_equal: bool = True, drop_copies: Sequence[str] = ()) -> DataFrame:
     """Alarm times per key for values that keep rising for ``duration``.
 
     With ``cancel_on_equal`` an equal value, or NaN on either side, cancels a
@@ -77,9 +77,9 @@ def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: s
     Pending deadlines fire at the end of input.
     """
     duration_us = parse_duration_ms(duration) * 1000
-    base = df.select(key, "value", F.unix_micros(time_col).alias("_t"), *order)
+    base = df.select(key, "value", F.unix_micros(time_col).alias("_t"), *order, *drop_copies)
     with_prev = ordered_scan(base, [key], order, segment,
-                             lookbacks=[Lookback("_prev", F.col("value"), 1)])
+                             lookbacks=[Lookback("_prev", F.col("value"), 1)], drop_copies=drop_copies)
     prev = F.get(F.col("_prev"), 0)
     both = prev.isNotNull() & ~F.isnan(prev) & ~F.isnan("value")
     rise = both & (F.col("value") > prev)
@@ -107,7 +107,8 @@ def rise_alarm(readings: DataFrame, duration: str | int = "10 seconds",
                width_us: int | None = None) -> DataFrame:
     """Sensor alarm: values rising for ``duration`` of arrival time; equal values cancel."""
     return sustained_rise(readings, "sensor_id", arrival_order_cols(), "arrival_ts",
-                          arrival_segment(readings, width_us), duration, cancel_on_equal=True)
+                          arrival_segment(readings, width_us), duration, cancel_on_equal=True,
+                          drop_copies=MESSAGE_ID)
 
 
 def tag_rise_alarm(samples: DataFrame, segment: Column, duration: str | int = "10 seconds") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.time import floor_to, parse_duration_ms, utc_hour_start
-from keyline.operators.parsing import READING_COLUMNS, arrival_order_cols
+from keyline.operators.parsing import MESSAGE_ID, READING_COLUMNS, arrival_order_cols
 from keyline.operators.rolling import arrival_segment
 from keyline.operators.scan import RunningExtreme, RunningSum, ordered_scan
 
@@ -28,17 +28,19 @@ LONG_MAX = (1 << 63) - 1
 
 
 def with_max_seen(df: DataFrame, order: Sequence[Column], segment: Column,
-                  event_ms: str = "event_ms") -> DataFrame:
+                  event_ms: str = "event_ms", drop_copies: Sequence[str] = ()) -> DataFrame:
     """Add ``max_seen_ms``: highest ``event_ms`` among rows strictly earlier in ``order``."""
     return ordered_scan(df, [], order, segment,
-                        extremes=[RunningExtreme("max_seen_ms", F.col(event_ms), inclusive=False)])
+                        extremes=[RunningExtreme("max_seen_ms", F.col(event_ms), inclusive=False)],
+                        drop_copies=drop_copies)
 
 
 def with_event_time(readings: DataFrame, delay: str | int = "2 seconds",
                     width_us: int | None = None) -> DataFrame:
     """Event time and the watermark in force when each reading arrived."""
     delay_ms = parse_duration_ms(delay)
-    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us))
+    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us),
+                         drop_copies=MESSAGE_ID)
     return seen.select("partition", "offset", "sensor_id",
                        F.timestamp_millis("event_ms").alias("event_time"),
                        (F.col("max_seen_ms") - F.lit(delay_ms + 1)).alias("watermark_ms"))
@@ -65,7 +67,8 @@ def classify_lateness(readings: DataFrame, size: str | int = "15 seconds",
     size_ms = parse_duration_ms(size)
     delay_ms = parse_duration_ms(delay)
     late_ms = parse_duration_ms(lateness)
-    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us))
+    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us),
+                         drop_copies=MESSAGE_ID)
     start = floor_to(F.col("event_ms"), size_ms)
     end = start + F.lit(size_ms)
     m = F.col("max_seen_ms")

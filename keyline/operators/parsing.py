@@ -16,6 +16,9 @@ from keyline.functions.text import parse_double, parse_int, parse_long, split_fi
 # Arrival order of sensor messages: arrival time, then position on the bus.
 ARRIVAL_ORDER = ("arrival_ts", "partition", "offset")
 
+# Columns identifying one message on the bus; redelivered copies share them.
+MESSAGE_ID = ("partition", "offset")
+
 READING_COLUMNS = ("partition", "offset", "arrival_ts", "sensor_id", "event_ms", "value")
 
 
@@ -57,9 +60,16 @@ def parse_readings(feed: DataFrame) -> DataFrame:
     return classify_sensor_messages(sensor_messages(feed))
 
 
-def valid_readings(feed: DataFrame) -> DataFrame:
-    """Valid readings: partition, offset, arrival_ts, sensor_id, event_ms, value."""
-    return (parse_readings(feed).filter(F.col("reason").isNull())
+def valid_readings(feed: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Valid readings: partition, offset, arrival_ts, sensor_id, event_ms, value.
+
+    With ``drop_copies=False`` redelivered copies are kept, for consumers
+    that drop them themselves without a shuffle of their own (the ordered
+    scans) or whose result does not change with copies (latest value,
+    distinct timers, last map operation).
+    """
+    messages = sensor_messages(feed) if drop_copies else feed.select("partition", "offset", "arrival_ts", "line")
+    return (classify_sensor_messages(messages).filter(F.col("reason").isNull())
             .select(*READING_COLUMNS))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.parsing import arrival_order_cols
+from keyline.operators.parsing import MESSAGE_ID, arrival_order_cols
 from keyline.operators.scan import (Lookback, RunningExtreme, RunningSum,
                                     estimate_segment_width, ordered_scan, time_segment)
 
@@ -27,7 +27,7 @@ def running_count(readings: DataFrame, width_us: int | None = None) -> DataFrame
     """1-based position of each reading among its sensor's readings."""
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(),
                        arrival_segment(readings, width_us),
-                       sums=[RunningSum("n", F.lit(1))])
+                       sums=[RunningSum("n", F.lit(1))], drop_copies=MESSAGE_ID)
     return out.select("partition", "offset", "sensor_id", "n")
 
 
@@ -36,7 +36,7 @@ def running_total(readings: DataFrame, width_us: int | None = None) -> DataFrame
     seg = arrival_segment(readings, width_us)
     order = arrival_order_cols()
     globally = ordered_scan(readings.select("partition", "offset", "arrival_ts"), [], order, seg,
-                            sums=[RunningSum("n", F.lit(1))])
+                            sums=[RunningSum("n", F.lit(1))], drop_copies=MESSAGE_ID)
     both = ordered_scan(globally, ["partition"], order, seg,
                         sums=[RunningSum("shard_n", F.lit(1))])
     return both.select("partition", "offset", "n", "shard_n")
@@ -52,7 +52,7 @@ def running_max_by(readings: DataFrame, width_us: int | None = None) -> DataFram
                     (-F.col("partition")).alias("_p"), (-F.col("offset")).alias("_o"),
                     F.col("event_ms"))
     out = ordered_scan(clean, ["sensor_id"], arrival_order_cols(), arrival_segment(clean, width_us),
-                       extremes=[RunningExtreme("best", best)])
+                       extremes=[RunningExtreme("best", best)], drop_copies=MESSAGE_ID)
     return out.select("partition", "offset", "sensor_id",
                       F.col("best.event_ms").alias("event_ms"), F.col("best.value").alias("value"))
 
@@ -61,14 +61,14 @@ def running_reduce(readings: DataFrame, width_us: int | None = None) -> DataFram
     """Each sensor's highest value so far, paired with the current reading's time."""
     clean = readings.filter(~F.isnan("value"))
     out = ordered_scan(clean, ["sensor_id"], arrival_order_cols(), arrival_segment(clean, width_us),
-                       extremes=[RunningExtreme("best", F.col("value"))])
+                       extremes=[RunningExtreme("best", F.col("value"))], drop_copies=MESSAGE_ID)
     return out.select("partition", "offset", "sensor_id", "event_ms", F.col("best").alias("value"))
 
 
 def key_history(readings: DataFrame, limit: int = 5, width_us: int | None = None) -> DataFrame:
     """Values of each sensor's up to ``limit`` previous readings, oldest first."""
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, width_us),
-                       lookbacks=[Lookback("history", F.col("value"), limit)])
+                       lookbacks=[Lookback("history", F.col("value"), limit)], drop_copies=MESSAGE_ID)
     return out.select("partition", "offset", "sensor_id", "history")
 
 
@@ -76,7 +76,7 @@ def keyed_state(readings: DataFrame, limit: int = 5, width_us: int | None = None
     """Running count and bounded history per sensor, from one scan."""
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, width_us),
                        sums=[RunningSum("n", F.lit(1))],
-                       lookbacks=[Lookback("history", F.col("value"), limit)])
+                       lookbacks=[Lookback("history", F.col("value"), limit)], drop_copies=MESSAGE_ID)
     return out.select("partition", "offset", "sensor_id", "n", "history")
 
 
@@ -88,7 +88,7 @@ def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
     """
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, width_us),
                        sums=[RunningSum("n", F.lit(1))],
-                       lookbacks=[Lookback("prev", F.col("value"), size - 1)])
+                       lookbacks=[Lookback("prev", F.col("value"), size - 1)], drop_copies=MESSAGE_ID)
     fired = out.filter(F.col("n") % F.lit(slide) == 0)
     window = F.concat(F.col("prev"), F.array(F.col("value")))
     total = F.aggregate(window, F.lit(0.0), lambda acc, x: acc + x)

@@ -91,18 +91,29 @@ def time_segment(ts: Column, width_us: int) -> Column:
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  segment: Column, sums: Sequence[RunningSum] = (),
                  extremes: Sequence[RunningExtreme] = (),
-                 lookbacks: Sequence[Lookback] = ()) -> DataFrame:
+                 lookbacks: Sequence[Lookback] = (),
+                 drop_copies: Sequence[str] = ()) -> DataFrame:
     """Add running sums, running extremes and lookback arrays per key.
 
     ``segment`` must not decrease along ``order`` within a key; ``order``
-    must be unique within a key.  An empty ``keys`` scans the whole table in
-    one order, with the same bounded carry table (one row per segment).
+    must be unique within a key apart from identical copies.  An empty
+    ``keys`` scans the whole table in one order, with the same bounded carry
+    table (one row per segment).
+
+    With ``drop_copies`` (columns identifying a message), rows equal to the
+    previous row in those columns are dropped first.  Identical copies are
+    adjacent once sorted, so this replaces a separate de-duplication
+    shuffle with a comparison inside the scan's own sort.
     """
     keys = list(keys)
     part = [*keys, _SEG]
     rows = df.withColumn(_SEG, segment)
 
     w = Window.partitionBy(*part).orderBy(*order)
+    if drop_copies:
+        ident = F.struct(*[F.col(c) for c in drop_copies])
+        rows = (rows.withColumn("_copy", F.coalesce(F.lag(ident).over(w) == ident, F.lit(False)))
+                .filter(~F.col("_copy")).drop("_copy"))
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -28,8 +28,14 @@ def _width(feed: DataFrame) -> int:
 
 
 def _readings(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+    """Readings for the ordered scans, which drop redelivered copies inside their own sort."""
     feed = _feed(spark, base)
-    return parsing.valid_readings(feed), _width(feed)
+    return parsing.valid_readings(feed, drop_copies=False), _width(feed)
+
+
+def _readings_with_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Readings for results that copies cannot change (latest value, distinct timers)."""
+    return parsing.valid_readings(_feed(spark, base), drop_copies=False)
 
 
 # --- parsing and quarantine -------------------------------------------------
@@ -118,7 +124,7 @@ def key_history(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
 
 
 def key_map(spark: SparkSession, base: str) -> DataFrame:
-    return rolling.key_map(rolling.map_change_log(sensor_feed_ingest(spark, base)))
+    return rolling.key_map(rolling.map_change_log(_readings_with_copies(spark, base)))
 
 
 def keyed_state_job(spark: SparkSession, base: str) -> DataFrame:
@@ -150,7 +156,7 @@ def rise_alarm(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delayed_events(spark: SparkSession, base: str) -> DataFrame:
-    return alarms.delayed_events(sensor_feed_ingest(spark, base), "5 seconds")
+    return alarms.delayed_events(_readings_with_copies(spark, base), "5 seconds")
 
 
 # --- processing-time windows -------------------------------------------------
@@ -289,7 +295,7 @@ def approx_distinct_sensors(spark: SparkSession, base: str, rsd: float = 0.01) -
 
 def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
     """Hash ``sensor_temp``: latest value per sensor, as text (write with ``writers.write_hash``)."""
-    return payloads.hash_payload(sensor_feed_ingest(spark, base), "sensor_temp")
+    return payloads.hash_payload(_readings_with_copies(spark, base), "sensor_temp")
 
 
 def sensor_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -299,7 +305,7 @@ def sensor_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_jdbc_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Table content after upserting every reading by sensor id (write with ``writers.upsert_rows``)."""
-    return payloads.jdbc_payload(sensor_feed_ingest(spark, base))
+    return payloads.jdbc_payload(_readings_with_copies(spark, base))
 
 
 def readings_by_day_write(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
