@@ -16,6 +16,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A decimal number with optional fraction and exponent, or NaN.
 DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 
+WHITESPACE = " \t\n\u000b\f\r"  # characters removed around numbers (as Java's \\s)
+
 
 def split_fields(text: Column, sep: str = ",") -> Column:
     """Split at every ``sep``, dropping trailing empty fields.
@@ -24,34 +26,32 @@ def split_fields(text: Column, sep: str = ",") -> Column:
     empty field; a string made only of separators gives none.
     """
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, f"(?:{quoted})+$", "")
-    return (F.when(text.isNull(), F.lit(None).cast("array<string>"))
-            .when(text == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
+    if len(sep) == 1:
+        stripped = F.rtrim(text, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    return (F.when((stripped == "") & (text != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))
 
 
 def strip_ws(text: Column) -> Column:
-    """Remove surrounding white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding white space (space, tab, line breaks, vertical tab, form feed)."""
+    return F.trim(text, F.lit(WHITESPACE))
 
 
 def parse_long(text: Column) -> Column:
-    """The trimmed text as a 64-bit integer, or null if it is not one."""
-    t = strip_ws(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    """Already trimmed text as a 64-bit integer, or null if it is not one."""
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def parse_int(text: Column) -> Column:
-    """The trimmed text as a 32-bit integer, or null if it is not one."""
-    t = strip_ws(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
+    """Already trimmed text as a 32-bit integer, or null if it is not one."""
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
-    """The trimmed text as a double if it is a decimal number or NaN."""
-    t = strip_ws(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    """Already trimmed text as a double if it is a decimal number or NaN."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def render_double(value: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.functions.text import parse_double, parse_int, parse_long, split_fields
+from keyline.functions.text import parse_double, parse_int, parse_long, split_fields, strip_ws
 
 # Arrival order of sensor messages: arrival time, then position on the bus.
 ARRIVAL_ORDER = ("arrival_ts", "partition", "offset")
@@ -37,22 +37,22 @@ def sensor_messages(feed: DataFrame) -> DataFrame:
 
 
 def classify_sensor_messages(messages: DataFrame) -> DataFrame:
-    """Parse ``sensor id,epoch ms,value`` lines; bad ones get a reason."""
-    fields = split_fields(F.col("line"))
-    n_fields = F.size(fields)
-    event_ms = parse_long(F.get(fields, 1))
-    value = parse_double(F.get(fields, 2))
+    """Parse ``sensor id,epoch ms,value`` lines; bad ones get a reason.
+
+    The split and the trims are separate projections so that each is
+    computed once per row, not once per use.
+    """
+    fields = messages.select("*", split_fields(F.col("line")).alias("_f"))
+    trimmed = fields.select("*", strip_ws(F.get("_f", 1)).alias("_t2"), strip_ws(F.get("_f", 2)).alias("_t3"))
+    event_ms = parse_long(F.col("_t2"))
+    value = parse_double(F.col("_t3"))
+    typed = trimmed.select("*", F.get("_f", 0).alias("sensor_id"), event_ms.alias("event_ms"),
+                           value.alias("value"))
     reason = (F.when(F.col("line").isNull(), F.lit("null_line"))
-              .when(n_fields < 3, F.lit("too_few_fields"))
-              .when(event_ms.isNull(), F.lit("bad_timestamp"))
-              .when(value.isNull(), F.lit("bad_value")))
-    return messages.select(
-        "*",
-        F.get(fields, 0).alias("sensor_id"),
-        event_ms.alias("event_ms"),
-        value.alias("value"),
-        reason.alias("reason"),
-    )
+              .when(F.size("_f") < 3, F.lit("too_few_fields"))
+              .when(F.col("event_ms").isNull(), F.lit("bad_timestamp"))
+              .when(F.col("value").isNull(), F.lit("bad_value")))
+    return typed.select("*", reason.alias("reason")).drop("_f", "_t2", "_t3")
 
 
 def parse_readings(feed: DataFrame) -> DataFrame:
@@ -84,20 +84,14 @@ def classify_tag_lines(feed: DataFrame) -> DataFrame:
 
     Every received row is a sample, including lines received twice.
     """
-    fields = split_fields(F.col("line"))
-    n_fields = F.size(fields)
-    tag_s = parse_long(F.get(fields, 0))
-    value = parse_double(F.get(fields, 2))
-    reason = (F.when(F.col("line").isNull() | (n_fields < 3), F.lit("too_few_fields"))
-              .when(tag_s.isNull(), F.lit("bad_time"))
-              .when(value.isNull(), F.lit("bad_value")))
-    return feed.select(
-        "recv_id", "received_at", "line",
-        tag_s.alias("tag_s"),
-        F.get(fields, 1).alias("name"),
-        value.alias("value"),
-        reason.alias("reason"),
-    )
+    fields = feed.select("recv_id", "received_at", "line", split_fields(F.col("line")).alias("_f"))
+    trimmed = fields.select("*", strip_ws(F.get("_f", 0)).alias("_t1"), strip_ws(F.get("_f", 2)).alias("_t3"))
+    typed = trimmed.select("*", parse_long(F.col("_t1")).alias("tag_s"), F.get("_f", 1).alias("name"),
+                           parse_double(F.col("_t3")).alias("value"))
+    reason = (F.when(F.col("line").isNull() | (F.size("_f") < 3), F.lit("too_few_fields"))
+              .when(F.col("tag_s").isNull(), F.lit("bad_time"))
+              .when(F.col("value").isNull(), F.lit("bad_value")))
+    return typed.select("recv_id", "received_at", "line", "tag_s", "name", "value", reason.alias("reason"))
 
 
 def valid_tag_samples(feed: DataFrame) -> DataFrame:
@@ -115,7 +109,7 @@ def classify_counters(feed: DataFrame, width: int = 2) -> DataFrame:
     """Split coded counters into a ``width``-character code and a 32-bit count."""
     value = F.col("value")
     code = F.substring(value, 1, width)
-    n = parse_int(F.substring(value, width + 1, 1 << 30))
+    n = parse_int(strip_ws(F.substring(value, width + 1, 1 << 30)))
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.length(value) < width + 1, F.lit("too_short"))
               .when(n.isNull(), F.lit("bad_number")))
