@@ -39,10 +39,11 @@ def sensor_messages(feed: DataFrame) -> DataFrame:
 def classify_sensor_messages(messages: DataFrame) -> DataFrame:
     """Parse ``sensor id,epoch ms,value`` lines; bad ones get a reason.
 
-    The split and the trims are separate projections so that each is
-    computed once per row, not once per use.
+    The split comes out of a one-row generator, so it is computed once per
+    line: filters on the parsed fields stay above the generator instead of
+    re-evaluating the split inside a pushed-down predicate.
     """
-    fields = messages.select("*", split_fields(F.col("line")).alias("_f"))
+    fields = messages.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
     trimmed = fields.select("*", strip_ws(F.get("_f", 1)).alias("_t2"), strip_ws(F.get("_f", 2)).alias("_t3"))
     event_ms = parse_long(F.col("_t2"))
     value = parse_double(F.col("_t3"))
@@ -84,7 +85,8 @@ def classify_tag_lines(feed: DataFrame) -> DataFrame:
 
     Every received row is a sample, including lines received twice.
     """
-    fields = feed.select("recv_id", "received_at", "line", split_fields(F.col("line")).alias("_f"))
+    fields = feed.select("recv_id", "received_at", "line",
+                         F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
     trimmed = fields.select("*", strip_ws(F.get("_f", 0)).alias("_t1"), strip_ws(F.get("_f", 2)).alias("_t3"))
     typed = trimmed.select("*", parse_long(F.col("_t1")).alias("tag_s"), F.get("_f", 1).alias("name"),
                            parse_double(F.col("_t3")).alias("value"))

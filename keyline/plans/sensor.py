@@ -23,14 +23,21 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sensor_feed")
 
 
-def _width(feed: DataFrame) -> int:
-    return estimate_segment_width(feed, F.unix_micros("arrival_ts"))
+_WIDTHS: dict[tuple[str, str], int] = {}
+
+
+def _width(spark: SparkSession, base: str, feed: DataFrame) -> int:
+    """Arrival-time segment width for this feed, estimated once per session and folder."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _WIDTHS:
+        _WIDTHS[key] = estimate_segment_width(feed, F.unix_micros("arrival_ts"))
+    return _WIDTHS[key]
 
 
 def _readings(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
     """Readings for the ordered scans, which drop redelivered copies inside their own sort."""
     feed = _feed(spark, base)
-    return parsing.valid_readings(feed, drop_copies=False), _width(feed)
+    return parsing.valid_readings(feed, drop_copies=False), _width(spark, base, feed)
 
 
 def _readings_with_copies(spark: SparkSession, base: str) -> DataFrame:
