@@ -79,7 +79,8 @@ def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: s
     duration_us = parse_duration_ms(duration) * 1000
     base = df.select(key, "value", F.unix_micros(time_col).alias("_t"), *order, *drop_copies)
     with_prev = ordered_scan(base, [key], order, segment,
-                             lookbacks=[Lookback("_prev", F.col("value"), 1)], drop_copies=drop_copies)
+                             lookbacks=[Lookback("_prev", F.col("value"), 1)], drop_copies=drop_copies,
+                             keep_segment=True)
     prev = F.get(F.col("_prev"), 0)
     both = prev.isNotNull() & ~F.isnan(prev) & ~F.isnan("value")
     rise = both & (F.col("value") > prev)
@@ -89,9 +90,10 @@ def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: s
         cancel = both & (F.col("value") < prev)
     # A key's first row opens its first run; each cancelling row opens the next.
     boundary = prev.isNull() | cancel
-    flagged = with_prev.select(key, "_t", *order, rise.alias("_rise"), cancel.alias("_cancel"),
+    flagged = with_prev.select(key, "_seg", "_t", *order, rise.alias("_rise"), cancel.alias("_cancel"),
                                boundary.cast("int").alias("_b"))
-    runs = ordered_scan(flagged, [key], order, segment, sums=[RunningSum("_run", F.col("_b"))])
+    # Same keys and segments as the first scan, so its partitioning is reused.
+    runs = ordered_scan(flagged, [key], order, F.col("_seg"), sums=[RunningSum("_run", F.col("_b"))])
 
     rises = (runs.filter("_rise").groupBy(key, "_run")
              .agg(F.sort_array(F.collect_list(F.struct(*order, F.col("_t")))).alias("_items")))

@@ -62,20 +62,25 @@ class Lookback:
 
 def estimate_segment_width(df: DataFrame, position: Column,
                            rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                           min_width: int = 1) -> int:
+                           min_width: int = 1, min_segments: int | None = None) -> int:
     """Width of ``position`` (a long) so a segment holds about ``rows_per_segment`` rows.
 
     Runs one aggregate over the position column only; pass the raw table so
     the estimate costs a pruned scan and no shuffle.  The width assumes an
     even spread over the range, so a segment of a key holding every row
-    would still be about ``rows_per_segment`` rows.
+    would still be about ``rows_per_segment`` rows.  There are at least
+    ``min_segments`` segments (default: four per core of the session), so a
+    scan over all rows in one order keeps every core busy.  The width only
+    affects speed, never results.
     """
+    if min_segments is None:
+        min_segments = 4 * df.sparkSession.sparkContext.defaultParallelism
     stats = df.agg(F.count(position).alias("n"), F.min(position).alias("lo"),
                    F.max(position).alias("hi")).first()
     if not stats or not stats["n"]:
         return max(min_width, 1)
     span = int(stats["hi"]) - int(stats["lo"]) + 1
-    segments = max(1, math.ceil(stats["n"] / rows_per_segment))
+    segments = max(min_segments, math.ceil(stats["n"] / rows_per_segment))
     return max(min_width, span // segments + 1)
 
 
@@ -92,7 +97,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  segment: Column, sums: Sequence[RunningSum] = (),
                  extremes: Sequence[RunningExtreme] = (),
                  lookbacks: Sequence[Lookback] = (),
-                 drop_copies: Sequence[str] = ()) -> DataFrame:
+                 drop_copies: Sequence[str] = (), keep_segment: bool = False) -> DataFrame:
     """Add running sums, running extremes and lookback arrays per key.
 
     ``segment`` must not decrease along ``order`` within a key; ``order``
@@ -104,10 +109,19 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     previous row in those columns are dropped first.  Identical copies are
     adjacent once sorted, so this replaces a separate de-duplication
     shuffle with a comparison inside the scan's own sort.
+
+    With ``keep_segment`` the output keeps the ``_seg`` column; a following
+    scan over the same keys given ``segment=F.col("_seg")`` then reuses this
+    scan's partitioning instead of shuffling the rows again.
     """
     keys = list(keys)
     part = [*keys, _SEG]
+    # Keys and segments are never null here.  Saying so up front gives every
+    # branch below the same filters (the join would otherwise infer them for
+    # some branches only), so Spark reuses the shuffled rows across branches.
     rows = df.withColumn(_SEG, segment)
+    rows = rows.filter(F.col(_SEG).isNotNull() & F.lit(True) if not keys else
+                       F.col(_SEG).isNotNull() & _all_not_null(keys))
 
     w = Window.partitionBy(*part).orderBy(*order)
     if drop_copies:
@@ -150,7 +164,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         seg_aggs.append(F.sort_array(F.collect_list(
             F.when(F.col("_rn") > F.col("_cnt") - tail_len, tail_item))).alias("_seg_tail"))
     if not seg_aggs:
-        return rows.drop(_SEG)
+        return rows if keep_segment else rows.drop(_SEG)
     seg_stats = scanned.groupBy(*part).agg(*seg_aggs)
 
     wk = Window.partitionBy(*keys).orderBy(_SEG) if keys else Window.orderBy(_SEG)
@@ -181,10 +195,18 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         carried = F.transform(F.col("_carry_tail"), _field_getter(lb.name))
         merged = F.concat(carried, F.col(f"_in_{lb.name}"))
         out.append(last_n(merged, lb.limit).alias(lb.name))
-    drop = [c for c in joined.columns if c.startswith("_") and c not in df.columns]
+    drop = [c for c in joined.columns if c.startswith("_") and c not in df.columns
+            and not (keep_segment and c == _SEG)]
     return joined.select(*[c for c in joined.columns if c not in drop], *out)
 
 
+def _all_not_null(keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def _field_getter(name: str):
     return lambda x: x[name]
 
