@@ -95,13 +95,16 @@ def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: s
     # Same keys and segments as the first scan, so its partitioning is reused.
     runs = ordered_scan(flagged, [key], order, F.col("_seg"), sums=[RunningSum("_run", F.col("_b"))])
 
-    rises = (runs.filter("_rise").groupBy(key, "_run")
-             .agg(F.sort_array(F.collect_list(F.struct(*order, F.col("_t")))).alias("_items")))
-    ends = (runs.filter("_cancel")
-            .select(key, (F.col("_run") - 1).alias("_run"), F.col("_t").alias("_cancel_at")))
-    folded = rises.join(ends, on=[key, "_run"], how="left").select(
-        key, F.explode(_rise_fold(F.transform("_items", lambda x: x["_t"]),
-                                  F.col("_cancel_at"), duration_us)).alias("_alarm"))
+    # One aggregate per run: its rise times and the time of its first row, which is
+    # the row that cancelled the run before it.  Both sides of the join below
+    # come from this one aggregate, so the scans above run once.
+    per_run = runs.groupBy(key, "_run").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_rise"), F.struct(*order, F.col("_t"))))).alias("_items"),
+        F.min(F.when(F.col("_b") == 1, F.col("_t"))).alias("_start"))
+    ends = per_run.select(key, (F.col("_run") - 1).alias("_run"), F.col("_start").alias("_cancel_at"))
+    folded = (per_run.filter(F.size("_items") > 0).join(ends, on=[key, "_run"], how="left")
+              .select(key, F.explode(_rise_fold(F.transform("_items", lambda x: x["_t"]),
+                                                F.col("_cancel_at"), duration_us)).alias("_alarm")))
     return folded.select(key, F.timestamp_micros("_alarm").alias("alarm_time"))
 
 

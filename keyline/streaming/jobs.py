@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators import parsing, text
 from keyline.sources.tables import SCHEMAS
-from keyline.streaming.processors import JumpAlarmProcessor, RiseAlarmProcessor, RunningCountProcessor
+from keyline.streaming.processors import (JumpAlarmProcessor, KeyedStateProcessor, RiseAlarmProcessor,
+                                         RunningCountProcessor)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -84,6 +85,17 @@ def running_count_stream(readings: DataFrame) -> DataFrame:
         outputMode="Append", timeMode="None")
 
 
+def keyed_state_stream(readings: DataFrame, limit: int = 5) -> DataFrame:
+    """Per reading: running count, bounded history and its map operation, from checkpointed state."""
+    _use_rocksdb(readings.sparkSession)
+    out = readings.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=KeyedStateProcessor(limit), outputStructType=KeyedStateProcessor.OUTPUT,
+        outputMode="Append", timeMode="None")
+    # Arrow turns NaN inside Python lists into null; readings never hold null values.
+    history = F.transform("history", lambda x: F.coalesce(x, F.lit(float("nan"))))
+    return out.withColumn("history", history)
+
+
 def rise_alarm_stream(readings: DataFrame, duration_us: int = 10_000_000, delay: str = "0 seconds") -> DataFrame:
     """Rise alarms with timers on the arrival clock (event-time mode over ``arrival_ts``)."""
     _use_rocksdb(readings.sparkSession)
@@ -159,6 +171,34 @@ def upsert_batches(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str
     return writer.start()
 
 
+def map_table_batches(changes: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep the map table (sensor_id, entry, value) from per-reading map operations.
+
+    Each batch applies its last operation per (sensor_id, entry) to the
+    previous version: removes delete, puts replace.  Versions are written per
+    batch id, so a replayed batch rewrites the same version.
+    """
+    keys = ["sensor_id", "entry"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = (batch.groupBy(*keys)
+                .agg(F.max_by(F.struct("op", "value"), F.struct("sensor_id", "n")).alias("w"))
+                .select(*keys, F.col("w.op").alias("op"), F.col("w.value").alias("value")))
+        newest, before = _pointer(spark, path)
+        base = before if newest == batch_id else newest
+        previous = None if base is None else spark.read.parquet(f"{path}/v={base}")
+        puts = last.filter(F.col("op") == "put").select(*keys, "value")
+        merged = puts if previous is None else (
+            previous.join(last.select(*keys), keys, "left_anti").unionByName(puts))
+        merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+        spark.createDataFrame([(f"{batch_id},{'' if base is None else base}",)], "value string") \
+            .write.mode("overwrite").text(f"{path}/_latest")
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="60 seconds")
+    return writer.start()
+
+
 def _pointer(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
     """(newest version, the version it was merged from) of an upserted table."""
     try:

@@ -68,10 +68,16 @@ def test_keyed_streams_survive_restarts(spark, landed, scratch):
         return jobs.upsert_batches(jobs.tumbling_count_stream(stream()), f"{scratch}/win", f"{scratch}/ck-win",
                                    ["sensor_id", "window_start"])
 
+    def keyed():
+        return jobs.append_batches(jobs.keyed_state_stream(stream()), f"{scratch}/keyed", f"{scratch}/ck-keyed")
+
+    def keyed_map():
+        return jobs.map_table_batches(jobs.keyed_state_stream(stream()), f"{scratch}/map", f"{scratch}/ck-map")
+
     rounds = [[0, 1], [2], [3, 4]]
     for i, chunk in enumerate(rounds):
         _publish([parts[j] for j in chunk])
-        for q in (jump, count, windows):
+        for q in (jump, count, windows, keyed, keyed_map):
             jobs.run(q())
         # a restart with nothing new emits nothing and changes nothing
         jobs.run(count())
@@ -80,6 +86,10 @@ def test_keyed_streams_survive_restarts(spark, landed, scratch):
     assert sorted(spark_rows(got_jump)) == sorted(spark_rows(sensor.jump_alarm(spark, src)))
     got_count = spark.read.parquet(f"{scratch}/count").drop("batch")
     assert sorted(spark_rows(got_count)) == sorted(spark_rows(sensor.running_count(spark, src)))
+    got_keyed = spark.read.parquet(f"{scratch}/keyed").select("partition", "offset", "sensor_id", "n", "history")
+    assert sorted(spark_rows(got_keyed)) == sorted(spark_rows(sensor.keyed_state_job(spark, src)))
+    got_map = jobs.latest_version(spark, f"{scratch}/map").select("sensor_id", "entry", "value")
+    assert sorted(spark_rows(got_map)) == sorted(spark_rows(sensor.key_map(spark, src)))
     got_win = jobs.latest_version(spark, f"{scratch}/win").select("sensor_id", "window_start", "window_end", "n")
     assert sorted(spark_rows(got_win)) == sorted(spark_rows(sensor.tumbling_count(spark, src)))
 
