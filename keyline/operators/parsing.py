@@ -64,10 +64,12 @@ def parse_readings(feed: DataFrame) -> DataFrame:
 def valid_readings(feed: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Valid readings: partition, offset, arrival_ts, sensor_id, event_ms, value.
 
-    With ``drop_copies=False`` redelivered copies are kept, for consumers
-    that drop them themselves without a shuffle of their own (the ordered
-    scans) or whose result does not change with copies (latest value,
-    distinct timers, last map operation).
+    Copies are dropped with ``dropDuplicates``, a partial aggregate: each
+    task collapses its copies before the shuffle, so even one message
+    redelivered a huge number of times never lands whole in one task.  With
+    ``drop_copies=False`` copies are kept, for consumers whose result does
+    not change with copies (latest value, distinct timers, last map
+    operation) and which reduce them in their own partial aggregate.
     """
     messages = sensor_messages(feed) if drop_copies else feed.select("partition", "offset", "arrival_ts", "line")
     return (classify_sensor_messages(messages).filter(F.col("reason").isNull())

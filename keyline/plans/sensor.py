@@ -35,9 +35,13 @@ def _width(spark: SparkSession, base: str, feed: DataFrame) -> int:
 
 
 def _readings(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
-    """Readings for the ordered scans, which drop redelivered copies inside their own sort."""
+    """Readings, one per message, and the arrival-time segment width for the ordered scans.
+
+    Copies are dropped by a partial aggregate before its shuffle, so even a
+    message delivered a huge number of times collapses on the map side.
+    """
     feed = _feed(spark, base)
-    return parsing.valid_readings(feed, drop_copies=False), _width(spark, base, feed)
+    return parsing.valid_readings(feed), _width(spark, base, feed)
 
 
 def _readings_with_copies(spark: SparkSession, base: str) -> DataFrame:
