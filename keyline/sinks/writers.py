@@ -112,3 +112,22 @@ def write_partitioned_by_day(rows: DataFrame, path: str) -> None:
     """
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+
+
+def write_json_lines(payload: DataFrame, path: str, column: str = "body") -> None:
+    """One JSON document per line (for example log events from ``logs.log_event_export``)."""
+    payload.select(payload[column].alias("value")).write.mode("overwrite").text(path)
+
+
+def print_rows(df: DataFrame, label: str | None = None, n: int = 20) -> None:
+    """Print rows for inspection behind an optional label (console sink on streams).
+
+    On a batch table this shows the first ``n`` rows; on a stream it starts
+    a console query and returns it.
+    """
+    from pyspark.sql import functions as F
+    shown = df.select(F.concat(F.lit(f"{label}> "), F.to_json(F.struct(*df.columns))).alias("row")) if label else df
+    if df.isStreaming:
+        return shown.writeStream.format("console").option("truncate", "false").start()
+    shown.show(n, truncate=False)
+    return None

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators import parsing, text
 from keyline.sources.tables import SCHEMAS
-from keyline.streaming.processors import (JumpAlarmProcessor, KeyedStateProcessor, RiseAlarmProcessor,
-                                         RunningCountProcessor)
+from keyline.streaming.processors import (DelayedEventsProcessor, JumpAlarmProcessor, KeyedStateProcessor,
+                                         RiseAlarmProcessor, RunningCountProcessor)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -104,6 +104,14 @@ def rise_alarm_stream(readings: DataFrame, duration_us: int = 10_000_000, delay:
         outputMode="Append", timeMode="EventTime"))
 
 
+def delayed_events_stream(readings: DataFrame, after_us: int = 5_000_000, delay: str = "0 seconds") -> DataFrame:
+    """Timers ``after_us`` past each arrival per sensor, fired as the arrival watermark passes them."""
+    _use_rocksdb(readings.sparkSession)
+    return (readings.withWatermark("arrival_ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=DelayedEventsProcessor(after_us), outputStructType=DelayedEventsProcessor.OUTPUT,
+        outputMode="Append", timeMode="EventTime"))
+
+
 def tumbling_count_stream(readings: DataFrame, size: str = "15 seconds", dedupe_delay: str = "1 hour") -> DataFrame:
     """Per-sensor processing-time window counts, updated per micro-batch; copies dropped with bounded state."""
     return (readings.withWatermark("arrival_ts", dedupe_delay)
