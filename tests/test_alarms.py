@@ -77,8 +77,9 @@ def _model(pdf, key, order, time_col, cancel_on_equal):
     return out
 
 
-def test_rise_alarm_matches_sequential_model(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rise_alarm_matches_sequential_model(spark, scale):
+    base = data_dir(scale)
     got = {(r.sensor_id, r.t) for r in sensor.rise_alarm(spark, base)
            .select("sensor_id", F.unix_micros("alarm_time").alias("t")).collect()}
     pdf = (parsing.valid_readings(read_table(spark, base, "sensor_feed"))
@@ -86,8 +87,9 @@ def test_rise_alarm_matches_sequential_model(spark):
     assert got == _model(pdf, "sensor_id", ["t", "partition", "offset"], "t", True)
 
 
-def test_tag_rise_alarm_matches_sequential_model(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tag_rise_alarm_matches_sequential_model(spark, scale):
+    base = data_dir(scale)
     got = {(r.name, r.t) for r in feeds.tag_rise_alarm(spark, base)
            .select("name", F.unix_micros("alarm_time").alias("t")).collect()}
     pdf = (parsing.valid_tag_samples(read_table(spark, base, "tag_feed"))
