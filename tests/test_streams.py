@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyline.plans import feeds, sensor
-from keyline.streaming import jobs
+from keyline.streaming import jobs, late
 from oracle import data_dir, spark_rows
 
 
@@ -104,3 +104,20 @@ def test_word_count_stream_upserts_final_counts(spark, landed, scratch):
     _run_in_rounds(spark, count, parts, [[0], [1, 2]])
     got = jobs.latest_version(spark, f"{scratch}/words").select("word", "n")
     assert sorted(spark_rows(got)) == sorted(spark_rows(feeds.text_word_count(spark, src)))
+
+
+def test_late_side_output_is_a_subset_of_replayed_lateness(spark, landed, scratch):
+    folder, src, parts, _ = landed
+    _publish([p for p in parts if not os.path.exists(p)])
+
+    def stream():
+        readings = jobs.stream_readings(jobs.read_landed_stream(spark, folder, "sensor_feed", files_per_batch=1))
+        return late.window_revisions_with_late_rows(readings)
+
+    jobs.run(jobs.append_batches(stream(), f"{scratch}/late", f"{scratch}/ck-late"))
+    out = spark.read.parquet(f"{scratch}/late")
+    stream_late = {(r.partition, r.offset) for r in out.filter("late").collect()}
+    replay_late = {(r.partition, r.offset) for r in sensor.late_rows(spark, src).collect()}
+    assert stream_late and stream_late <= replay_late
+    fired = out.filter("not late")
+    assert fired.groupBy("sensor_id", "window_start_ms", "revision").count().filter("count > 1").count() == 0
