@@ -125,20 +125,6 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
     return text.word_count(text.tokenize(lines))
 
 
-def window_minimum_stream(readings: DataFrame, size: str = "15 seconds", delay: str = "2 seconds",
-                          lateness: str = "1 minute") -> DataFrame:
-    """Lowest reading per sensor and event-time window, re-emitted while late rows are still accepted."""
-    from keyline.functions.time import parse_duration_ms
-    horizon = f"{parse_duration_ms(delay) + parse_duration_ms(lateness)} milliseconds"
-    timed = readings.withColumn("event_time", F.timestamp_millis("event_ms")).filter(~F.isnan("value"))
-    best = F.min(F.struct("value", "arrival_ts", "partition", "offset", "event_ms")).alias("b")
-    return (timed.withWatermark("event_time", horizon)
-            .groupBy("sensor_id", F.window("event_time", size).alias("w")).agg(best)
-            .select("sensor_id", F.col("w.start").alias("window_start"), F.col("b.partition").alias("partition"),
-                    F.col("b.offset").alias("offset"), F.col("b.event_ms").alias("event_ms"),
-                    F.col("b.value").alias("value")))
-
-
 # --- sinks ------------------------------------------------------------------------
 
 
