@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.time import parse_duration_ms
+from keyline.session import checkpoint_root
 from keyline.operators.parsing import arrival_order_cols
 from keyline.operators.rolling import arrival_segment
 from keyline.operators.scan import Lookback, RunningSum, ordered_scan
@@ -92,6 +93,11 @@ def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: s
     boundary = prev.isNull() | cancel
     flagged = with_prev.select(key, "_seg", "_t", *order, rise.alias("_rise"), cancel.alias("_cancel"),
                                boundary.cast("int").alias("_b"))
+    # The run numbering below reads these flags from several branches; writing
+    # them once to the checkpoint folder computes the parse and the first scan
+    # once and cuts the lineage a lost executor would otherwise replay.
+    checkpoint_root(df.sparkSession)
+    flagged = flagged.checkpoint(eager=True)
     # Same keys and segments as the first scan, so its partitioning is reused.
     runs = ordered_scan(flagged, [key], order, F.col("_seg"), sums=[RunningSum("_run", F.col("_b"))])
 

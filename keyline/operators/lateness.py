@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.time import floor_to, parse_duration_ms, utc_hour_start
+from keyline.session import checkpoint_root
 from keyline.operators.parsing import READING_COLUMNS, arrival_order_cols
 from keyline.operators.rolling import arrival_segment
 from keyline.operators.scan import RunningExtreme, RunningSum, ordered_scan
@@ -124,6 +125,10 @@ def window_revisions(classified: DataFrame, width_us: int | None = None) -> Data
     on-time minimum.
     """
     kept = classified.filter((F.col("class") != "late") & ~F.isnan("value"))
+    # Both firing kinds read the classified rows; writing them once to the
+    # checkpoint folder runs the global watermark scan once and cuts lineage.
+    checkpoint_root(classified.sparkSession)
+    kept = kept.checkpoint(eager=True)
     keys = ["sensor_id", "window_start_ms"]
     on_time = (kept.filter(F.col("class") == "on_time").groupBy(*keys)
                .agg(F.min(_lowest_first()).alias("first_best")))
