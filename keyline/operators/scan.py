@@ -120,8 +120,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     # branch below the same filters (the join would otherwise infer them for
     # some branches only), so Spark reuses the shuffled rows across branches.
     rows = df.withColumn(_SEG, segment)
-    rows = rows.filter(F.col(_SEG).isNotNull() & F.lit(True) if not keys else
-                       F.col(_SEG).isNotNull() & _all_not_null(keys))
+    rows = rows.filter(_all_not_null([*keys, _SEG]))
 
     w = Window.partitionBy(*part).orderBy(*order)
     if drop_copies:

@@ -11,6 +11,8 @@ request x sample join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def request_names(requests: DataFrame) -> DataFrame:
             .select("request_id", "requested_at", F.explode(names).alias("name")))
 
 
-def tag_snapshot(samples: DataFrame, requests: DataFrame, segment_of: callable) -> DataFrame:
+def tag_snapshot(samples: DataFrame, requests: DataFrame, segment_of: Callable[[Column], Column]) -> DataFrame:
     """Per request and name: the latest sample by (tag_s, recv_id) received by the request time."""
     wanted = request_names(requests)
     sample_rows = samples.select(

@@ -1,7 +1,5 @@
 """Property tests: random sequences against sequential models of the replay rules."""
 
-import math
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
