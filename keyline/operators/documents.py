@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+SNAPSHOT_SCHEMA = "doc_id string, body string, indexed_at timestamp"
+
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 WHOLE_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
 
@@ -124,7 +126,7 @@ def write_snapshot(spark: SparkSession, target: str, updates: DataFrame, snapsho
     update id when given.  Returns the new snapshot as read back.
     """
     ensure_table(spark, target)
-    docs = spark.read.parquet(target)
+    docs = spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
     apply_writes(docs, updates).write.mode("overwrite").parquet(snapshot)
     if rejects:
         update_rejects(updates).write.mode("overwrite").parquet(rejects)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keyline.operators import alarms, documents, lateness, logs, parsing, search, tags, text
 from keyline.operators.scan import estimate_segment_width, numeric_segment, time_segment
-from keyline.sources.tables import read_table
+from keyline.session import scratch_path
+from keyline.sources.tables import read_table, table_path
 
 # --- counters ------------------------------------------------------------------
 
@@ -140,9 +141,16 @@ def student_update_rejects(spark: SparkSession, base: str) -> DataFrame:
     return documents.update_rejects(read_table(spark, base, "student_updates"))
 
 
-def student_index_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return documents.apply_writes(read_table(spark, base, "student_docs"),
-                                  read_table(spark, base, "student_updates"))
+def student_index_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the pending writes to the student index and write the result as a new snapshot.
+
+    The index must exist; rejected writes are recorded with their update id
+    beside the snapshot.  Returns the new snapshot.
+    """
+    out_dir = out_dir or scratch_path(spark, "student-index")
+    return documents.write_snapshot(spark, table_path(base, "student_docs"),
+                                    read_table(spark, base, "student_updates"),
+                                    f"{out_dir}/snapshot", f"{out_dir}/rejects")
 
 
 def student_lookup(spark: SparkSession, base: str) -> DataFrame:

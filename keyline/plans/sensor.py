@@ -16,6 +16,7 @@ from keyline.operators import partitioning as placement
 from keyline.operators.routing import THRESHOLD
 from keyline.sinks import payloads, writers
 from keyline.operators.scan import estimate_segment_width
+from keyline.session import scratch_path
 from keyline.sources.tables import read_table
 
 
@@ -233,13 +234,13 @@ def late_data_report(spark: SparkSession, base: str) -> DataFrame:
 def late_window_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Window minima with revisions; late readings to a side output; nothing dropped.
 
-    With ``out_dir`` the classified readings are written once, both outputs
-    are derived from that table, and the job checks that every valid
+    The classified readings are written once under ``out_dir`` (default: a
+    fresh folder under the checkpoint root), both outputs are derived from
+    that table and written beside it, and the job checks that every valid
     non-NaN reading is either covered by a firing or in the side output.
     """
     classified, width = _classified(spark, base)
-    if out_dir is None:
-        return lateness.window_revisions(classified, width)
+    out_dir = out_dir or scratch_path(spark, "late-window-job")
     classified.write.mode("overwrite").parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
     revisions = lateness.window_revisions(stored, width)
@@ -320,10 +321,9 @@ def sensor_jdbc_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def readings_by_day_write(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
-    """Readings with their event day; with ``out_path``, written partitioned by day and read back."""
+    """Readings written partitioned by event day (only the days present are replaced), read back."""
     rows = payloads.readings_by_day(sensor_feed_ingest(spark, base))
-    if out_path is None:
-        return rows
+    out_path = out_path or scratch_path(spark, "readings-by-day")
     writers.write_partitioned_by_day(rows, out_path)
     return spark.read.parquet(out_path)
 
