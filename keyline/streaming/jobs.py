@@ -67,6 +67,31 @@ def stream_readings(feed: DataFrame) -> DataFrame:
                     "sensor_id", "event_ms", "value"))
 
 
+def ingest_sensor_stream(feed: DataFrame, readings_path: str, rejects_path: str, checkpoint: str,
+                         dedupe_delay: str = "1 hour", trigger_once: bool = True) -> StreamingQuery:
+    """Land the sensor topic: valid readings to one table, quarantined messages to another.
+
+    Redelivered copies are dropped across micro-batches with state bounded
+    by ``dedupe_delay`` of arrival time.  Each batch writes both outputs
+    under its batch id, so a batch replayed after a failure overwrites its
+    own files and a restart resumes from the checkpoint without loss or
+    repeats.
+    """
+    messages = (feed.select("partition", "offset", "arrival_ts", "line")
+                .withWatermark("arrival_ts", dedupe_delay)
+                .dropDuplicatesWithinWatermark(["partition", "offset"]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsing.classify_sensor_messages(batch)
+        parsed.filter(F.col("reason").isNull()).select(*parsing.READING_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
+        parsed.filter(F.col("reason").isNotNull()).select("partition", "offset", "arrival_ts", "line", "reason") \
+            .write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="60 seconds")
+    return writer.start()
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 

@@ -121,3 +121,19 @@ def test_late_side_output_is_a_subset_of_replayed_lateness(spark, landed, scratc
     assert stream_late and stream_late <= replay_late
     fired = out.filter("not late")
     assert fired.groupBy("sensor_id", "window_start_ms", "revision").count().filter("count > 1").count() == 0
+
+
+def test_ingest_stream_writes_readings_and_quarantine_once(spark, landed, scratch):
+    folder, src, parts, _ = landed
+    _publish([p for p in parts if not os.path.exists(p)])
+
+    def ingest():
+        feed = jobs.read_landed_stream(spark, folder, "sensor_feed", files_per_batch=2)
+        return jobs.ingest_sensor_stream(feed, f"{scratch}/readings", f"{scratch}/rejects", f"{scratch}/ck")
+
+    jobs.run(ingest())
+    jobs.run(ingest())
+    got = spark.read.parquet(f"{scratch}/readings").drop("batch")
+    assert sorted(spark_rows(got)) == sorted(spark_rows(sensor.sensor_feed_ingest(spark, src)))
+    bad = spark.read.parquet(f"{scratch}/rejects").drop("batch")
+    assert sorted(spark_rows(bad)) == sorted(spark_rows(sensor.sensor_feed_rejects(spark, src)))
