@@ -10,6 +10,7 @@ segments of line ranges, so the hottest word is spread over many tasks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.text import split_fields
 from keyline.operators.scan import RunningSum, ordered_scan
+from keyline.session import ship_code
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -71,6 +73,7 @@ def approx_top_words(words: DataFrame, k: int = 100, capacity: int = 10_000) ->
     merged estimate of a word is the sum of its partition counters, which
     underestimates its count by at most total_words / (capacity + 1).
     """
+    ship_code(sys.modules[__name__])
     summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, n long")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
     top = merged.orderBy(F.desc("n"), F.asc("word")).limit(k)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +72,15 @@ def ensure_checkpoint_dir(spark: SparkSession, local_root: str) -> str:
     spark.conf.set("spark.checkpoint.dir", local_root)
     spark.sparkContext.setCheckpointDir(local_root)
     return local_root
+
+
+def ship_code(*modules: ModuleType) -> None:
+    """Send these modules' code along with the functions and classes Spark pickles.
+
+    Stateful processors and other Python that runs in workers (including
+    the driver-side runner that validates a stateful processor) then need
+    no ``keyline`` installation: cloudpickle serialises the module's
+    classes and functions by value instead of by import path.
+    """
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

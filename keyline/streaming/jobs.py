@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators import parsing, text
+from keyline.session import ship_code
+from keyline.streaming import processors
 from keyline.sources.tables import SCHEMAS
 from keyline.streaming.processors import (DelayedEventsProcessor, JumpAlarmProcessor, KeyedStateProcessor,
                                          RiseAlarmProcessor, RunningCountProcessor)
@@ -93,7 +95,9 @@ def ingest_sensor_stream(feed: DataFrame, readings_path: str, rejects_path: str,
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """RocksDB state for the stateful processors, whose code the workers import from this package."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    ship_code(processors)
 
 
 def jump_alarm_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
