@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from types import ModuleType
 
@@ -47,14 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor and the driver can
-    reach, and it must be set; only a local-mode session without one gets
-    a fresh folder in the system temporary directory.
+    reach, and it must be set; only a local-mode session without one uses
+    a folder beside the session's own warehouse tables.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="keyline-checkpoints-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+        return root
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
 
 
