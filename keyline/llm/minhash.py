@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from keyline.llm.common import components, runs, slices, written
 from keyline.llm.words import U64, hashed_words, mix
@@ -146,8 +147,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     Documents link when their sets of distinct five-word shingles have a
     Jaccard similarity of ``percent`` or more.  Equal sets collapse to one class first.  Each
-    bucket's members are tried against its smallest id; members that
-    this leaves in different components are then compared in tiles, so groups of any
+    document is first tried against one that leads several of its buckets; members of a
+    bucket that this leaves in different components are then compared in tiles, so groups of any
     size are settled without all their pairs.
 
     Texts of under five words have one shingle, the whole sequence.  Null or
@@ -170,16 +171,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        own = written(texts.join(ids, "id", "left_semi"), "candidates")
+        own = written(texts.join(ids.hint("merge"), "id", "left_semi"), "candidates")  # the ids grow with the corpus: no broadcast
         both = pairs.join(own.toDF("a", "text_a"), "a").join(own.toDF("b", "text_b"), "b")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm(percent), "a long, b long")
 
-    stars = members.where("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
+    often = members.where("rep <> hub").groupBy("rep", "hub").count().withColumn("most", F.max("count").over(Window.partitionBy("rep")))
+    stars = often.where("2 * count >= most").groupBy("rep").agg(F.min("hub").alias("b")).withColumnRenamed("rep", "a")
     tried = written(likely(stars), "tried")
     links = written(confirmed(tried), "confirmed")
     found = components(links)
 
-    placed = members.where("n > 2").join(found.withColumnRenamed("id", "rep"), "rep", "left").select(
+    placed = members.join(found.withColumnRenamed("id", "rep"), "rep", "left").select(
         "bucket", "rep", F.coalesce("component_id", "rep").alias("comp"))
     per_comp = placed.groupBy("bucket", "comp").agg(F.count("*").alias("n"))
     mixed = per_comp.groupBy("bucket").agg(
