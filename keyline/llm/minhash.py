@@ -110,18 +110,55 @@ def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(agreed >= LEAST_AGREED))
 
 
-def across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In each tile, the pairs of different components whose signatures agree well enough."""
+def partners(i: int, comps: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """The rows of a tile that row ``i`` is compared with: of another component, and on the other side or further down."""
+    return np.flatnonzero((comps != comps[i]) & ((side == 1) if side[i] == 0 else (np.arange(len(side)) > i)))
+
+
+def pair_batch(x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], names=["a", "b"])
+
+
+def join_likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each tile, the best pairs that together join all components which likely pairs join."""
     for tile in runs(batches, "tile"):
         ids, comps, side = (tile.column(c).to_numpy() for c in ("id", "comp", "side"))
-        marks = sketches(tile.column("sketch").combine_chunks())
+        marks = sketches(tile.column("data").combine_chunks())
+        found = [np.zeros((3, 0), np.int64)]
         for i in np.flatnonzero(side != 1):
-            ok = (comps != comps[i]) & ((side == 1) if side[i] == 0 else (np.arange(len(ids)) > i))
-            others = np.flatnonzero(ok)
-            others = others[(marks[others] == marks[i]).sum(axis=1) >= LEAST_AGREED]
-            if len(others):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.maximum(ids[i], ids[others])), pa.array(np.minimum(ids[i], ids[others]))], names=["a", "b"])
+            others = partners(i, comps, side)
+            agreed = (marks[others] == marks[i]).sum(axis=1)
+            near = agreed >= LEAST_AGREED
+            found.append(np.stack([np.full(near.sum(), i), others[near], agreed[near]]))
+        i, j, agreed = np.concatenate(found, axis=1)
+        keep, own = [], comps.copy()
+        for k in np.argsort(-agreed, kind="stable"):
+            x, y = own[i[k]], own[j[k]]
+            if x != y:
+                own[own == x] = y
+                keep.append(k)
+        if keep:
+            yield pair_batch(ids[i[keep]], ids[j[keep]])
+
+
+def join_exactly(percent: int):
+    """In each tile, links between components, found on full shingle sets; components that a link has joined are not compared again."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, "tile"):
+            ids, comps, side = (tile.column(c).to_numpy() for c in ("id", "comp", "side"))
+            comps = comps.copy()
+            sets, offsets = shingle_sets(tile.column("data").combine_chunks())
+            kinds, place = np.unique(sets, return_inverse=True)
+            sizes = np.diff(offsets)
+            for i in np.flatnonzero(side != 1):
+                own = np.zeros(len(kinds), bool)
+                own[place[offsets[i]:offsets[i + 1]]] = True
+                both = np.add.reduceat(np.append(own[place], False).astype(np.int64), offsets[:-1]) * (sizes > 0)
+                linked = (both > 0) & (100 * both >= percent * (sizes + sizes[i] - both))
+                while len(others := partners(i, comps, side)[linked[partners(i, comps, side)]]):
+                    yield pair_batch(ids[[i]], ids[others[:1]])
+                    comps[comps == comps[others[0]]] = comps[i]
+    return run
 
 
 def confirm(percent: int):
@@ -148,8 +185,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     Documents link when their sets of distinct five-word shingles have a
     Jaccard similarity of ``percent`` or more.  Equal sets collapse to one class first.  Each
     document is first tried against one that leads several of its buckets; members of a
-    bucket that this leaves in different components are then compared in tiles, so groups of any
-    size are settled without all their pairs.
+    bucket that this leaves in different components are then compared in tiles: first along the best pairs that
+    join them; what is then still apart in a group of likely copies is compared on full sets.  So groups of any size are settled without
+    a row for each of their pairs.
 
     Texts of under five words have one shingle, the whole sequence.  Null or
     blank texts, and rows without an id, link with nothing and are kept.
@@ -181,14 +219,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     links = written(confirmed(tried), "confirmed")
     found = components(links)
 
-    placed = members.join(found.withColumnRenamed("id", "rep"), "rep", "left").select(
-        "bucket", "rep", F.coalesce("component_id", "rep").alias("comp"))
-    per_comp = placed.groupBy("bucket", "comp").agg(F.count("*").alias("n"))
-    mixed = per_comp.groupBy("bucket").agg(
-        F.max_by("comp", "n").alias("main"), F.max("n").alias("n_main"), (F.sum("n") - F.max("n")).alias("n_rest")).where("n_rest > 0")
-    rest = likely_tiles(placed.join(mixed, "bucket"), marks)
+    rest = tiles(members.join(found.withColumnRenamed("id", "rep"), "rep", "left").select(
+        "bucket", "rep", F.coalesce("component_id", "rep").alias("comp")), marks.toDF("id", "data")).mapInArrow(join_likely, "a long, b long")
     rest = written(rest.distinct().join(tried, ["a", "b"], "left_anti"), "rest")
-    links = links.union(confirmed(rest))
+    links = written(links.union(confirmed(rest)), "confirmed")
+    found = components(links)
+
+    likely_groups = components(tried.union(rest)).withColumnRenamed("component_id", "bucket")
+    apart = written(tiles(likely_groups.join(found, "id", "left").select(
+        "bucket", F.col("id").alias("rep"), F.coalesce("component_id", "id").alias("comp")), None), "apart")
+    own = texts.join(apart.select("id").distinct().hint("merge"), "id", "left_semi").withColumnRenamed("text", "data")
+    links = links.union(in_order(apart.join(own, "id")).mapInArrow(join_exactly(percent), "a long, b long"))
     found = components(links).withColumnRenamed("id", "rep")
 
     settled = classes.select("set_a", "set_b", "rep").join(found, "rep", "left").select(
@@ -200,17 +241,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def likely_tiles(placed: DataFrame, marks: DataFrame) -> DataFrame:
-    """Likely pairs across the components of a bucket, compared tile by tile.
+def in_order(rows: DataFrame) -> DataFrame:
+    """Brings the rows of each tile together, in the column order that the comparisons read."""
+    return rows.select("tile", "id", "comp", "side", "data").repartition("tile").sortWithinPartitions("tile")
+
+
+def tiles(placed: DataFrame, data: DataFrame | None) -> DataFrame:
+    """Tiles that together hold every pair of a bucket's members from different components.
 
     The largest component stays in blocks of ``TILE`` rows; only the others
-    are repeated, once per block, and are compared among themselves.
+    are repeated, once per block, and are compared among themselves.  ``data`` (id, data) is joined to each row.
     """
+    per_comp = placed.groupBy("bucket", "comp").agg(F.count("*").alias("n"))
+    mixed = per_comp.groupBy("bucket").agg(
+        F.max_by("comp", "n").alias("main"), F.max("n").alias("n_main"), (F.sum("n") - F.max("n")).alias("n_rest")).where("n_rest > 0")
     blocks = lambda n: F.greatest(F.lit(1), F.ceil(F.col(n) / TILE)).cast("int")
     chunk = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     tile = lambda kind, x, y, side: F.struct(F.lit(kind).alias("kind"), x.alias("x"), y.alias("y"), side.alias("side"))
-    rows = placed.withColumn("n_main", blocks("n_main")).withColumn("n_rest", blocks("n_rest"))
+    rows = placed.join(mixed, "bucket").withColumn("n_main", blocks("n_main")).withColumn("n_rest", blocks("n_rest"))
     main = rows.where("comp = main").withColumn("own", chunk("n_main")).withColumn(
         "at", F.explode(F.transform(upto("n_rest"), lambda j: tile(0, F.col("own"), j, F.lit(0)))))
     rest = rows.where("comp <> main").withColumn("own", chunk("n_rest")).withColumn("at", F.explode(F.concat(
@@ -218,7 +267,6 @@ def likely_tiles(placed: DataFrame, marks: DataFrame) -> DataFrame:
         F.transform(upto("n_rest"), lambda j: tile(
             1, F.least(F.col("own"), j), F.greatest(F.col("own"), j),
             F.when(j == F.col("own"), 2).when(j > F.col("own"), 0).otherwise(1))))))
-    tiles = main.union(rest).select(
+    placed = main.union(rest).select(
         F.xxhash64("bucket", "at.kind", "at.x", "at.y").alias("tile"), F.col("rep").alias("id"), "comp", "at.side")
-    tiles = tiles.join(marks.withColumnRenamed("rep", "id"), "id").select("tile", "id", "comp", "side", "sketch")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(across, "a long, b long")
+    return placed if data is None else in_order(placed.join(data, "id"))
