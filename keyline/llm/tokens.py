@@ -17,12 +17,22 @@ from keyline.llm.common import kept_by_worker
 MEMO = 800_000
 #: White space to Python, but not to the tokenizer: texts with these are encoded as a whole.
 ODD = "\x1c\x1d\x1e\x1f"
+MARK = "\x01"
+
+
+def lowered(text: str) -> str:
+    """Lower case where that cannot change the ids, so that fewer words are distinct: no special tokens, only Latin-1."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
 
 
 class WordMemo:
-    """Ids of words, kept in flat arrays; ``encode`` gives the ids of new words."""
+    """Ids of words, kept in flat arrays; ``encode`` gives the ids of new words one after the other, and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.at: dict[str, int] = {}
         self.flat = np.zeros(1 << 20, np.uint32)
@@ -32,14 +42,13 @@ class WordMemo:
         self.filled = 0
 
     def add(self, words: list[str]) -> None:
-        ids = self.encode(words)
-        sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+        ids, sizes = self.encode(words)
         n, total = len(self.at), int(sizes.sum())
         while n + len(words) > len(self.start):
             self.start, self.size, self.used = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size, self.used))
         while self.filled + total > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.flat[self.filled:self.filled + total] = np.fromiter((i for own in ids for i in own), np.uint32, total)
+        self.flat[self.filled:self.filled + total] = ids
         self.start[n:n + len(words)] = self.filled + np.cumsum(sizes) - sizes
         self.size[n:n + len(words)] = sizes
         self.filled += total
@@ -65,7 +74,7 @@ class WordMemo:
         """Ids of all texts one after the other, and how many each text has; null is empty."""
         if len(self.at) > MEMO:
             self.shrink()
-        parts = [[] if not t else [t] if any(c in t for c in ODD) else t.split() for t in texts]
+        parts = [[] if not t else [t] if any(c in t for c in ODD) else lowered(t).split() for t in texts]
         words = [w for part in parts for w in part]
         new = [w for w in dict.fromkeys(words) if w not in self.at]
         if new:
@@ -77,6 +86,23 @@ class WordMemo:
         return self.gather(at), np.diff(total[first])
 
 
+def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and their sizes."""
+    sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+    return np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum())), sizes
+
+
+def in_lines(tokenizer, words: list[str], run: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Encode words with the tokenizers library, many to a call: a control character of one token stands between them."""
+    lines = [f" {MARK} ".join(words[k:k + run]) + f" {MARK}" for k in range(0, len(words), run)]
+    ids = np.concatenate([np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    ends = np.flatnonzero(ids == mark[0])
+    if len(mark) > 1 or len(ends) != len(words):  # a word holds the character itself
+        return flat([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return ids[ids != mark[0]], np.diff(ends, prepend=-1).astype(np.int32) - 1
+
+
 def library_memo(path: str) -> WordMemo:
     """The worker's memo for a tokenizer file, filled by the tokenizers library."""
     held = kept_by_worker("library_memos")
@@ -86,7 +112,7 @@ def library_memo(path: str) -> WordMemo:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        held[path] = WordMemo(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        held[path] = WordMemo(lambda words: in_lines(tokenizer, words))
     return held[path]
 
 

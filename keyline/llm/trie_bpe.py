@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from keyline.llm.common import kept_by_worker, slices
-from keyline.llm.tokens import WordMemo
+from keyline.llm.tokens import WordMemo, flat
 
 #: Printable Latin characters, which normalization leaves alone but for their case.
 PLAIN = regex.compile(r"[\x21-\x7e¡-¬®-ſ]+")
@@ -139,7 +139,7 @@ def worker_encoder(path: str) -> tuple[TrieEncoder, WordMemo]:
     held = kept_by_worker("trie_encoders")
     if path not in held:
         encoder = TrieEncoder(path)
-        held[path] = encoder, WordMemo(encoder.encode)
+        held[path] = encoder, WordMemo(lambda words: flat(encoder.encode(words)))
     return held[path]
 
 
