@@ -69,19 +69,28 @@ def stream_readings(feed: DataFrame) -> DataFrame:
                     "sensor_id", "event_ms", "value"))
 
 
+def drop_copies(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """Each message of a stream once, by bus partition and offset.
+
+    By default no message is ever dropped for its age, and the state holds a key per
+    message.  A ``delay`` bounds the state, but loses messages that arrive more than that behind
+    the newest; set it only where bus partitions never lag so far.
+    """
+    if delay is None:
+        return messages.dropDuplicates(["partition", "offset"])
+    return messages.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
 def ingest_sensor_stream(feed: DataFrame, readings_path: str, rejects_path: str, checkpoint: str,
-                         dedupe_delay: str = "1 hour", trigger_once: bool = True) -> StreamingQuery:
+                         dedupe_delay: str | None = None, trigger_once: bool = True) -> StreamingQuery:
     """Land the sensor topic: valid readings to one table, quarantined messages to another.
 
-    Redelivered copies are dropped across micro-batches with state bounded
-    by ``dedupe_delay`` of arrival time.  Each batch writes both outputs
+    Redelivered copies are dropped across micro-batches (see ``drop_copies``).  Each batch writes both outputs
     under its batch id, so a batch replayed after a failure overwrites its
     own files and a restart resumes from the checkpoint without loss or
     repeats.
     """
-    messages = (feed.select("partition", "offset", "arrival_ts", "line")
-                .withWatermark("arrival_ts", dedupe_delay)
-                .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    messages = drop_copies(feed.select("partition", "offset", "arrival_ts", "line"), dedupe_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parsing.classify_sensor_messages(batch)
@@ -141,10 +150,9 @@ def delayed_events_stream(readings: DataFrame, after_us: int = 5_000_000, delay:
         outputMode="Append", timeMode="EventTime"))
 
 
-def tumbling_count_stream(readings: DataFrame, size: str = "15 seconds", dedupe_delay: str = "1 hour") -> DataFrame:
-    """Per-sensor processing-time window counts, updated per micro-batch; copies dropped with bounded state."""
-    return (readings.withWatermark("arrival_ts", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["partition", "offset"])
+def tumbling_count_stream(readings: DataFrame, size: str = "15 seconds", dedupe_delay: str | None = None) -> DataFrame:
+    """Per-sensor processing-time window counts, updated per micro-batch; copies are dropped (see ``drop_copies``)."""
+    return (drop_copies(readings, dedupe_delay)
             .groupBy("sensor_id", F.window("arrival_ts", size).alias("w")).agg(F.count(F.lit(1)).alias("n"))
             .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
 
@@ -237,11 +245,8 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     return None if newest is None else spark.read.parquet(f"{path}/v={newest}")
 
 
-def run(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an available-now query to finish, and surface its failure if any."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
+def run(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish, however long its backlog, and surface its failure if any."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
