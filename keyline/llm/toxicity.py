@@ -41,6 +41,16 @@ def token_slots(column: pa.Array):
     return words, np.array(slots).reshape(len(spans), len(words.starts)), ends
 
 
+def sample_slots(texts: pa.Array, run: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens per text, and every token's slots; reads ``run`` texts at a time, so only the slots of all texts are held."""
+    counts, slots = [], []
+    for k in range(0, max(len(texts), 1), run):
+        words, own, _ = token_slots(texts.slice(k, run))
+        counts.append(words.counts)
+        slots.append(own)
+    return np.concatenate(counts), np.concatenate(slots, axis=1)
+
+
 def evidence(slots: np.ndarray, doc: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Log odds of standing in a toxic document, per feature and slot; 0 where under three documents have it.
 
@@ -126,8 +136,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, log_odds: float = 0.0, steps: int =
     ``log_odds`` of a toxic document among all labelled ones, less that of the sample: corrects the score for
     a sample with more toxic documents than there are.
     """
-    words, slots, _ = token_slots(texts)
-    doc = np.repeat(np.arange(len(toxic)), words.counts)
+    counts, slots = sample_slots(texts)
+    doc = np.repeat(np.arange(len(toxic)), counts)
     half = np.arange(len(toxic)) % 4 != 0
     own = half[doc]
     field = Field(evidence(slots[:, own], doc[own], toxic, half), np.zeros(len(slots) * BINS), np.zeros((2, 2)),
@@ -135,7 +145,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, log_odds: float = 0.0, steps: int =
     if not (toxic & ~half).any() or (toxic | half).all():
         return field
     slots, doc = slots[:, ~own], doc[~own]
-    counts = words.counts[~half]
+    counts = counts[~half]
     first_of = np.concatenate([[0], np.cumsum(counts)])
     first = np.zeros(len(doc), bool)
     first[first_of[:-1][counts > 0]] = True
