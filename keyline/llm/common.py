@@ -32,6 +32,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, which Spark then hands to Python workers 4 MB at a time instead of 10,000 rows, however long those are.
+
+    A smaller bound in the session stays.
+    """
+    bound, size = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+    own = texts.sparkSession.conf.get(bound)
+    if not own.rstrip("bB").isdigit() or int(own.rstrip("bB")) > size:
+        texts.sparkSession.conf.set(bound, str(size))
+    return texts
+
+
 def kept_by_worker(name: str) -> dict:
     """A dictionary that lives as long as the Python worker, for loaded vocabularies and memos.
 
@@ -41,7 +53,7 @@ def kept_by_worker(name: str) -> dict:
     return sys.modules.setdefault(f"_keyline_{name}", types.ModuleType(name)).__dict__
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``max_bytes`` of text, one row at least.
 
     Bounds a worker's memory by the longest single text and not by the batch size.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from keyline.llm.common import components, runs, slices, written
+from keyline.llm.common import components, in_small_batches, runs, slices, written
 from keyline.llm.words import U64, hashed_words, mix
 
 BANDS, ROWS, SHINGLE = 32, 4, 5
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     blank texts, and rows without an id, link with nothing and are kept.
     Rows that repeat an id each get a row.  Other columns are left out, so their names do not matter.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
     signed = written(texts.mapInArrow(sign, SIGNED), "signatures")
     classes = written(signed.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(
         F.min("id").alias("rep"), F.min_by(F.struct("bands", "sketch"), "id").alias("of")), "classes")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from keyline.llm.common import numbered, slices
+from keyline.llm.common import in_small_batches, numbered, slices
 from keyline.llm.tokens import binaries, library_memo, with_end
 
 #: Lengths are planned in units of so many tokens, rounded up.
@@ -38,7 +38,7 @@ def cut(docs: DataFrame, tokenizer: str, end: int, capacity: int = 2048, id_col:
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(row)), pa.array(start), pa.array(length), pa.array(sizes[row]), binaries(ids, length),
             ], names=["id", "start", "length", "doc_tokens", "ids"])
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
     return rows.mapInArrow(run, "id long, start long, length long, doc_tokens long, ids binary").withColumnRenamed("id", id_col)
 
 

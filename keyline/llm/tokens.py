@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from keyline.llm.common import kept_by_worker
 
-#: Words that a worker remembers; beyond it, those used once or twice go.
+#: Words that a worker remembers; beyond it, those used once or twice go, and all but the most used half of this number.
 MEMO = 800_000
 #: White space to Python, but not to the tokenizer: texts with these are encoded as a whole.
 ODD = "\x1c\x1d\x1e\x1f"
@@ -61,9 +61,10 @@ class WordMemo:
         return self.flat[np.repeat(self.start[at] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
 
     def shrink(self) -> None:
-        """Forget words that were used less than three times."""
+        """Forget words that were used less than three times, and enough others to leave half of the room free."""
         words = np.array(list(self.at), object)
-        keep = np.flatnonzero(self.used[:len(words)] >= 3)
+        often = np.argsort(-self.used[:len(words)], kind="stable")[:MEMO // 2]
+        keep = np.sort(often[self.used[often] >= 3])
         flat, sizes, used = self.gather(keep), self.size[keep], self.used[keep]
         self.at = dict(zip(words[keep], range(len(keep))))
         self.flat[:len(flat)], self.filled = flat, len(flat)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.common import slices
+from keyline.llm.common import in_small_batches, slices
 from keyline.llm.words import U64, hashed_words, texts_of
 
 SLOTS = 1 << 18
@@ -224,6 +224,6 @@ def toxicity(docs: DataFrame, field: Field, id_col: str = "doc_id", text_col: st
     each get a row.  Other columns are not read, so their names do not matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
     return rows.mapInArrow(scorer(shared), "id long, score double, spans array<struct<start: long, end: long, chance: double>>"
                            ).withColumnRenamed("id", id_col)
