@@ -55,5 +55,20 @@ def parse_double(text: Column) -> Column:
 
 
 def render_double(value: Column) -> Column:
-    """Text of a double as the JVM prints it: ``35.0``, ``1.0E7``, ``NaN``."""
-    return value.cast("string")
+    """Shortest text that reads back as the same double, in the JVM's layout: ``35.0``, ``1.0E7``, ``NaN``.
+
+    Some JVMs print more digits than needed (``1.9999999999999998E23`` for
+    2e23), so long texts are tried again with 15 and with 16 digits.
+    """
+    def rounded(digits: int) -> Column:
+        text = F.format_string(f"%.{digits - 1}e", value)
+        return F.when(text.try_cast("double") == value, text)
+
+    def trimmed(text: Column) -> Column:
+        return F.regexp_replace(text, r"(\.\d+?)0*$", "$1")
+    printed, short = value.cast("string"), F.coalesce(rounded(15), rounded(16))
+    plain = trimmed(short.try_cast("decimal(38,22)").cast("string"))
+    scientific = F.concat(trimmed(F.substring_index(short, "e", 1)), F.lit("E"),
+                          F.substring_index(short, "e", -1).try_cast("int").cast("string"))
+    in_layout = F.when((F.abs(value) >= 1e-3) & (F.abs(value) < 1e7), plain).otherwise(scientific)
+    return F.when(F.length(printed) >= 17, F.coalesce(in_layout, printed)).otherwise(printed)

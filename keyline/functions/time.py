@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MS = 1000
 MS_PER_DAY = 86_400_000
+LONG_MAX = (1 << 63) - 1
+# Milliseconds from 0001-01-01 to 9999-12-31, the days that every reader of a table can show.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 US_PER_DAY = 86_400_000_000
 
 
 def floor_to(value: Column, step: int) -> Column:
-    """Largest multiple of ``step`` at or below ``value`` (exact for longs)."""
-    return value - F.pmod(value, F.lit(step))
+    """Largest multiple of ``step`` at or below ``value`` (exact for longs); the lowest long if there is none."""
+    return F.when(value.isNotNull(), F.coalesce(F.try_subtract(value, F.pmod(value, F.lit(step))), F.lit(-LONG_MAX - 1)))
 
 
-def epoch_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
+def plus_ms(ms: Column, more: int) -> Column:
+    """``ms + more``, held at the ends of the 64-bit range instead of overflowing."""
+    return F.when(ms.isNotNull(), F.coalesce(F.try_add(ms, F.lit(more).cast("bigint")), F.lit(LONG_MAX if more > 0 else -LONG_MAX - 1)))
 
 
 def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """Timestamp of epoch milliseconds; null where a timestamp cannot hold them."""
+    bound = LONG_MAX // MICROS_PER_MS
+    return F.when(ms.between(-bound, bound), F.timestamp_millis(F.greatest(F.least(ms, F.lit(bound)), F.lit(-bound))))
 
 
 def utc_hour_start(ts: Column) -> Column:
@@ -29,7 +35,7 @@ def utc_hour_start(ts: Column) -> Column:
 
 
 def utc_hour_of_ms(ms: Column) -> Column:
-    return F.timestamp_millis(floor_to(ms, 3_600_000))
+    return ms_to_timestamp(floor_to(ms, 3_600_000))
 
 
 def utc_day(ts: Column) -> Column:
@@ -38,12 +44,9 @@ def utc_day(ts: Column) -> Column:
 
 
 def utc_day_of_ms(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
-
-
-def window_start_ms(ms: Column, size_ms: int) -> Column:
-    """Start (ms) of the epoch-aligned half-open window of ``size_ms`` holding ``ms``."""
-    return floor_to(ms, size_ms)
+    """UTC calendar date of epoch milliseconds; null outside the years 1 to 9999."""
+    day = F.when(ms.between(*CALENDAR_MS), F.floor(ms / F.lit(MS_PER_DAY)))
+    return F.date_from_unix_date(day.try_cast("int"))
 
 
 def parse_duration_ms(text: str | int) -> int:

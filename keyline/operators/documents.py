@@ -17,18 +17,18 @@ from pyspark.errors import AnalysisException
 SNAPSHOT_SCHEMA = "doc_id string, body string, indexed_at timestamp"
 
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
-WHOLE_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
-
-
-def json_kind(value: Column) -> Column:
-    """Variant type name (``OBJECT<…>``, ``BIGINT``, ``STRING``, ``VOID``…) or null if absent."""
-    return F.schema_of_variant(value)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as JSON and is an object (``{}`` included)."""
-    parsed = F.try_parse_json(text)
-    return F.coalesce(parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    """True when ``text`` is one JSON object (``{}`` included) and nothing else.
+
+    The parser stops after the first value, so the text is read as the only
+    item of a list and as the only field of an object: no text that goes on
+    after its first value is valid in both.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.variant_get(F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))), "$.x", "variant")
+    return F.coalesce(item.isNotNull() & F.schema_of_variant(field).startswith("OBJECT"), F.lit(False))
 
 
 def _field(doc: Column, name: str) -> Column:
@@ -101,10 +101,11 @@ def apply_writes(docs: DataFrame, updates: DataFrame) -> DataFrame:
 def lookup(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per request: whether the exact id exists and its body.
 
-    A left join from the requests; Spark picks a broadcast of whichever side
-    its runtime statistics show to be small.
+    Only documents that some request names are joined back to the requests, so
+    the index's bodies are filtered before any shuffle wherever the ids are few.
     """
-    found = docs.select(F.col("doc_id").alias("_id"), F.col("body"))
+    asked = requests.select(F.col("doc_id").alias("_id")).distinct()
+    found = docs.select(F.col("doc_id").alias("_id"), F.col("body")).join(asked, "_id", "left_semi")
     joined = requests.join(found, requests["doc_id"] == found["_id"], "left")
     return joined.select("request_id", requests["doc_id"],
                          F.col("_id").isNotNull().alias("found"), "body")

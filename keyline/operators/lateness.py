@@ -19,14 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.functions.time import floor_to, parse_duration_ms, utc_hour_start
+from keyline.functions.time import LONG_MAX, floor_to, ms_to_timestamp, parse_duration_ms, plus_ms, utc_hour_start
 from keyline.session import checkpoint_root
 from keyline.operators.parsing import READING_COLUMNS, arrival_order_cols
 from keyline.operators.rolling import arrival_segment
 from keyline.operators.scan import RunningExtreme, RunningSum, ordered_scan
 
-LONG_MAX = (1 << 63) - 1
-
 
 def with_max_seen(df: DataFrame, order: Sequence[Column], segment: Column,
                   event_ms: str = "event_ms", drop_copies: Sequence[str] = ()) -> DataFrame:
@@ -38,12 +36,15 @@ def with_max_seen(df: DataFrame, order: Sequence[Column], segment: Column,
 
 def with_event_time(readings: DataFrame, delay: str | int = "2 seconds",
                     width_us: int | None = None) -> DataFrame:
-    """Event time and the watermark in force when each reading arrived."""
+    """Event time and the watermark in force when each reading arrived.
+
+    Event times beyond the range of timestamps are null; they still move the watermark.
+    """
     delay_ms = parse_duration_ms(delay)
     seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us))
     return seen.select("partition", "offset", "sensor_id",
-                       F.timestamp_millis("event_ms").alias("event_time"),
-                       (F.col("max_seen_ms") - F.lit(delay_ms + 1)).alias("watermark_ms"))
+                       ms_to_timestamp(F.col("event_ms")).alias("event_time"),
+                       plus_ms(F.col("max_seen_ms"), -delay_ms - 1).alias("watermark_ms"))
 
 
 def with_tag_time(samples: DataFrame, segment: Column, delay: str | int = "1 second") -> DataFrame:
@@ -57,7 +58,7 @@ def with_tag_time(samples: DataFrame, segment: Column, delay: str | int = "1 sec
     timed = fits.withColumn("event_ms", F.col("tag_s") * F.lit(1000))
     seen = with_max_seen(timed, [F.col("recv_id")], segment)
     return seen.select("recv_id", "name", "event_ms",
-                       (F.col("max_seen_ms") - F.lit(delay_ms + 1)).alias("watermark_ms"))
+                       plus_ms(F.col("max_seen_ms"), -delay_ms - 1).alias("watermark_ms"))
 
 
 def classify_lateness(readings: DataFrame, size: str | int = "15 seconds",
@@ -69,13 +70,12 @@ def classify_lateness(readings: DataFrame, size: str | int = "15 seconds",
     late_ms = parse_duration_ms(lateness)
     seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us))
     start = floor_to(F.col("event_ms"), size_ms)
-    end = start + F.lit(size_ms)
     m = F.col("max_seen_ms")
-    cls = (F.when(m.isNull() | (m < end + F.lit(delay_ms)), F.lit("on_time"))
-           .when(m < end + F.lit(delay_ms + late_ms), F.lit("allowed"))
+    cls = (F.when(m.isNull() | (m < plus_ms(start, size_ms + delay_ms)), F.lit("on_time"))
+           .when(m < plus_ms(start, size_ms + delay_ms + late_ms), F.lit("allowed"))
            .otherwise(F.lit("late")))
     return seen.select(*READING_COLUMNS, start.alias("window_start_ms"),
-                       F.timestamp_millis(start).alias("window_start"), cls.alias("class"))
+                       ms_to_timestamp(start).alias("window_start"), cls.alias("class"))
 
 
 def lateness_classes(readings: DataFrame, **kw) -> DataFrame:
@@ -95,8 +95,8 @@ def event_time_count(readings: DataFrame, size: str | int = "15 seconds",
     classified = classify_lateness(readings, size, delay, 0, width_us)
     counted = (classified.filter(F.col("class") == "on_time")
                .groupBy("sensor_id", "window_start_ms").agg(F.count(F.lit(1)).alias("n")))
-    return counted.select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
-                          F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+    return counted.select("sensor_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
+                          ms_to_timestamp(plus_ms(F.col("window_start_ms"), size_ms)).alias("window_end"),
                           "n")
 
 
@@ -110,7 +110,7 @@ def tumbling_min_by(classified: DataFrame) -> DataFrame:
     """Lowest-valued on-time reading per sensor and event-time window (earliest wins ties)."""
     best = (classified.filter((F.col("class") == "on_time") & ~F.isnan("value"))
             .groupBy("sensor_id", "window_start_ms").agg(F.min(_lowest_first()).alias("b")))
-    return best.select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+    return best.select("sensor_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
                        F.col("b.partition").alias("partition"), F.col("b.offset").alias("offset"),
                        F.col("b.event_ms").alias("event_ms"), F.col("b.value").alias("value"))
 
@@ -142,7 +142,7 @@ def window_revisions(classified: DataFrame, width_us: int | None = None) -> Data
                        F.least(F.col("first_best"), F.col("run_best")).alias("b")))
     firsts = on_time.select(*keys, F.lit(1).cast("bigint").alias("revision"), F.col("first_best").alias("b"))
     fired = firsts.unionByName(refires)
-    return fired.select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+    return fired.select("sensor_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
                         F.col("revision").cast("int").alias("revision"),
                         F.col("b.partition").alias("partition"), F.col("b.offset").alias("offset"),
                         F.col("b.event_ms").alias("event_ms"), F.col("b.value").alias("value"))

@@ -33,7 +33,7 @@ def request_names(requests: DataFrame) -> DataFrame:
 def tag_snapshot(samples: DataFrame, requests: DataFrame, segment_of: Callable[[Column], Column]) -> DataFrame:
     """Per request and name: the latest sample by (tag_s, recv_id) received by the request time."""
     wanted = request_names(requests)
-    sample_rows = samples.select(
+    sample_rows = samples.join(wanted.select("name").distinct(), "name", "left_semi").select(
         "name", F.col("received_at").alias("t"), F.lit(0).alias("kind"), F.col("recv_id").alias("id"),
         F.struct("tag_s", "recv_id", "value").alias("s"))
     request_rows = wanted.select(

@@ -5,21 +5,15 @@ strings.  The batch count is a partial aggregate, so a heavily skewed
 vocabulary (one word a large share of all tokens) is reduced on the map
 side.  The running count uses the segmented ordered scan keyed by word, with
 segments of line ranges, so the hottest word is spread over many tasks.
-``approx_top_words`` keeps a bounded Misra-Gries summary per partition.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.text import split_fields
 from keyline.operators.scan import RunningSum, ordered_scan
-from keyline.session import ship_code
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -45,37 +39,12 @@ def running_word_count(words: DataFrame, lines_per_segment: int = 10_000) -> Dat
     return out.select("path", "line_no", "pos", "word", "n")
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-word summary holding at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly (vectorised) and merged into the
-    summary; when the summary outgrows ``capacity`` the (capacity+1)-th
-    largest counter is subtracted from all and non-positive ones dropped.
-    Every kept count underestimates the true partition count by at most
-    partition_rows / (capacity + 1).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
-    return run
-
-
-def approx_top_words(words: DataFrame, k: int = 100, capacity: int = 10_000) -> DataFrame:
-    """The ``k`` most frequent words with counts from mergeable Misra-Gries summaries.
+def approx_top_words(words: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, or all if there are fewer.
 
-    Memory per task is bounded by ``capacity`` counters plus one batch; the
-    merged estimate of a word is the sum of its partition counters, which
-    underestimates its count by at most total_words / (capacity + 1).
+    Counts are exact: partial counts spill to disk where the vocabulary
+    outgrows memory, so a flat vocabulary loses no word.
     """
-    ship_code(sys.modules[__name__])
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    top = merged.orderBy(F.desc("n"), F.asc("word")).limit(k)
+    top = word_count(words).orderBy(F.desc("n"), F.asc("word")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word")))
                       .cast("int").alias("rank"), "word", "n")

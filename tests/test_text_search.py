@@ -9,17 +9,10 @@ from keyline.sources.tables import read_table
 from oracle import data_dir
 
 
-def test_approx_top_words_error_bounds(spark):
-    base = data_dir("sf0.01")
-    words = text.tokenize(read_table(spark, base, "text_lines"))
-    exact = {r.word: r.n for r in text.word_count(words).collect()}
-    total = sum(exact.values())
-    # a small summary forces the pruning path in every partition
-    approx = text.approx_top_words(words.repartition(4), 100, capacity=300).collect()
-    assert len(approx) == min(100, len(exact))
-    for r in approx:
-        assert exact[r.word] - total / 301 <= r.n <= exact[r.word]
-    assert [r.rank for r in approx] == list(range(1, len(approx) + 1))
+def test_top_words_of_a_flat_vocabulary(spark):
+    words = spark.range(60_000).select(F.concat(F.lit("w"), F.lpad("id", 5, "0")).alias("word"))
+    top = text.approx_top_words(words, 100).collect()
+    assert [(r.rank, r.word, r.n) for r in top] == [(k + 1, f"w{k:05}", 1) for k in range(100)]
 
 
 def test_approx_top_words_meets_its_promises(spark):
