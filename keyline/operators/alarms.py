@@ -27,14 +27,14 @@ from keyline.operators.scan import Lookback, RunningSum, ordered_scan
 
 
 def jump_alarm(readings: DataFrame, threshold: float = 10.0,
-               width_us: int | None = None) -> DataFrame:
+               segments: int | Sequence[int] | None = None) -> DataFrame:
     """Readings whose value moved by ``threshold`` or more since the key's previous reading.
 
     A comparison involving NaN never fires (Spark orders NaN above every
     number, so NaN is tested explicitly).
     """
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(),
-                       arrival_segment(readings, width_us),
+                       arrival_segment(readings, segments),
                        lookbacks=[Lookback("prev", F.col("value"), 1)])
     prev = F.get(F.col("prev"), 0)
     diff = F.abs(prev - F.col("value"))
@@ -115,10 +115,10 @@ def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: s
 
 
 def rise_alarm(readings: DataFrame, duration: str | int = "10 seconds",
-               width_us: int | None = None) -> DataFrame:
+               segments: int | Sequence[int] | None = None) -> DataFrame:
     """Sensor alarm: values rising for ``duration`` of arrival time; equal values cancel."""
     return sustained_rise(readings, "sensor_id", arrival_order_cols(), "arrival_ts",
-                          arrival_segment(readings, width_us), duration, cancel_on_equal=True)
+                          arrival_segment(readings, segments), duration, cancel_on_equal=True)
 
 
 def tag_rise_alarm(samples: DataFrame, segment: Column, duration: str | int = "10 seconds") -> DataFrame:

@@ -35,13 +35,13 @@ def with_max_seen(df: DataFrame, order: Sequence[Column], segment: Column,
 
 
 def with_event_time(readings: DataFrame, delay: str | int = "2 seconds",
-                    width_us: int | None = None) -> DataFrame:
+                    segments: int | Sequence[int] | None = None) -> DataFrame:
     """Event time and the watermark in force when each reading arrived.
 
     Event times beyond the range of timestamps are null; they still move the watermark.
     """
     delay_ms = parse_duration_ms(delay)
-    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us))
+    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, segments))
     return seen.select("partition", "offset", "sensor_id",
                        ms_to_timestamp(F.col("event_ms")).alias("event_time"),
                        plus_ms(F.col("max_seen_ms"), -delay_ms - 1).alias("watermark_ms"))
@@ -63,12 +63,12 @@ def with_tag_time(samples: DataFrame, segment: Column, delay: str | int = "1 sec
 
 def classify_lateness(readings: DataFrame, size: str | int = "15 seconds",
                       delay: str | int = "2 seconds", lateness: str | int = "1 minute",
-                      width_us: int | None = None) -> DataFrame:
+                      segments: int | Sequence[int] | None = None) -> DataFrame:
     """Reading columns plus ``window_start_ms``, ``window_start`` and ``class``."""
     size_ms = parse_duration_ms(size)
     delay_ms = parse_duration_ms(delay)
     late_ms = parse_duration_ms(lateness)
-    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, width_us))
+    seen = with_max_seen(readings, arrival_order_cols(), arrival_segment(readings, segments))
     start = floor_to(F.col("event_ms"), size_ms)
     m = F.col("max_seen_ms")
     cls = (F.when(m.isNull() | (m < plus_ms(start, size_ms + delay_ms)), F.lit("on_time"))
@@ -89,10 +89,10 @@ def late_rows(classified: DataFrame) -> DataFrame:
 
 
 def event_time_count(readings: DataFrame, size: str | int = "15 seconds",
-                     delay: str | int = "2 seconds", width_us: int | None = None) -> DataFrame:
+                     delay: str | int = "2 seconds", segments: int | Sequence[int] | None = None) -> DataFrame:
     """Readings per sensor and event-time window, dropping rows after their window closed."""
     size_ms = parse_duration_ms(size)
-    classified = classify_lateness(readings, size, delay, 0, width_us)
+    classified = classify_lateness(readings, size, delay, 0, segments)
     counted = (classified.filter(F.col("class") == "on_time")
                .groupBy("sensor_id", "window_start_ms").agg(F.count(F.lit(1)).alias("n")))
     return counted.select("sensor_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
@@ -115,7 +115,7 @@ def tumbling_min_by(classified: DataFrame) -> DataFrame:
                        F.col("b.event_ms").alias("event_ms"), F.col("b.value").alias("value"))
 
 
-def window_revisions(classified: DataFrame, width_us: int | None = None) -> DataFrame:
+def window_revisions(classified: DataFrame, segments: int | Sequence[int] | None = None) -> DataFrame:
     """Window minima fired once for on-time rows and again for each allowed late row.
 
     Revision 1 covers a window's on-time rows (an aggregate).  Each allowed
@@ -133,7 +133,7 @@ def window_revisions(classified: DataFrame, width_us: int | None = None) -> Data
     on_time = (kept.filter(F.col("class") == "on_time").groupBy(*keys)
                .agg(F.min(_lowest_first()).alias("first_best")))
     allowed = kept.filter(F.col("class") == "allowed")
-    scanned = ordered_scan(allowed, keys, arrival_order_cols(), arrival_segment(allowed, width_us),
+    scanned = ordered_scan(allowed, keys, arrival_order_cols(), arrival_segment(allowed, segments),
                            sums=[RunningSum("k", F.lit(1))],
                            extremes=[RunningExtreme("run_best", _lowest_first(), minimum=True)])
     refires = (scanned.join(on_time, on=keys, how="left")

@@ -8,41 +8,43 @@ unique per message.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.operators.parsing import arrival_order_cols
 from keyline.operators.scan import (Lookback, RunningExtreme, RunningSum,
-                                    estimate_segment_width, ordered_scan, time_segment)
+                                    ordered_scan, segment_bounds, time_segment)
 
 
-def arrival_segment(readings: DataFrame, width_us: int | None = None) -> Column:
-    """Segments of arrival time, sized from the data when no width is given."""
-    if width_us is None:
-        width_us = estimate_segment_width(readings, F.unix_micros("arrival_ts"))
-    return time_segment(F.col("arrival_ts"), width_us)
+def arrival_segment(readings: DataFrame, segments: int | Sequence[int] | None = None) -> Column:
+    """Segments of arrival time by a width or by bounds in microseconds; by bounds found in the data when none are given."""
+    if segments is None:
+        segments = segment_bounds(readings, F.unix_micros("arrival_ts"))
+    return time_segment(F.col("arrival_ts"), segments)
 
 
-def running_count(readings: DataFrame, width_us: int | None = None) -> DataFrame:
+def running_count(readings: DataFrame, segments: int | Sequence[int] | None = None) -> DataFrame:
     """1-based position of each reading among its sensor's readings."""
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(),
-                       arrival_segment(readings, width_us),
+                       arrival_segment(readings, segments),
                        sums=[RunningSum("n", F.lit(1))])
     return out.select("partition", "offset", "sensor_id", "n")
 
 
-def running_total(readings: DataFrame, width_us: int | None = None) -> DataFrame:
+def running_total(readings: DataFrame, segments: int | Sequence[int] | None = None) -> DataFrame:
     """Global 1-based position in arrival order, and position within the bus partition."""
-    seg = arrival_segment(readings, width_us)
+    seg = arrival_segment(readings, segments)
     order = arrival_order_cols()
     globally = ordered_scan(readings.select("partition", "offset", "arrival_ts"), [], order, seg,
-                            sums=[RunningSum("n", F.lit(1))])
-    both = ordered_scan(globally, ["partition"], order, seg,
+                            sums=[RunningSum("n", F.lit(1))], keep_segment=True)
+    both = ordered_scan(globally, ["partition"], order, F.col("_seg"),
                         sums=[RunningSum("shard_n", F.lit(1))])
     return both.select("partition", "offset", "n", "shard_n")
 
 
-def running_max_by(readings: DataFrame, width_us: int | None = None) -> DataFrame:
+def running_max_by(readings: DataFrame, segments: int | Sequence[int] | None = None) -> DataFrame:
     """The whole record of each sensor's highest reading so far (earliest wins ties).
 
     NaN values are left out: they are not comparable as temperatures.
@@ -51,42 +53,42 @@ def running_max_by(readings: DataFrame, width_us: int | None = None) -> DataFram
     best = F.struct(F.col("value"), (-F.unix_micros("arrival_ts")).alias("_a"),
                     (-F.col("partition")).alias("_p"), (-F.col("offset")).alias("_o"),
                     F.col("event_ms"))
-    out = ordered_scan(clean, ["sensor_id"], arrival_order_cols(), arrival_segment(clean, width_us),
+    out = ordered_scan(clean, ["sensor_id"], arrival_order_cols(), arrival_segment(clean, segments),
                        extremes=[RunningExtreme("best", best)])
     return out.select("partition", "offset", "sensor_id",
                       F.col("best.event_ms").alias("event_ms"), F.col("best.value").alias("value"))
 
 
-def running_reduce(readings: DataFrame, width_us: int | None = None) -> DataFrame:
+def running_reduce(readings: DataFrame, segments: int | Sequence[int] | None = None) -> DataFrame:
     """Each sensor's highest value so far, paired with the current reading's time."""
     clean = readings.filter(~F.isnan("value"))
-    out = ordered_scan(clean, ["sensor_id"], arrival_order_cols(), arrival_segment(clean, width_us),
+    out = ordered_scan(clean, ["sensor_id"], arrival_order_cols(), arrival_segment(clean, segments),
                        extremes=[RunningExtreme("best", F.col("value"))])
     return out.select("partition", "offset", "sensor_id", "event_ms", F.col("best").alias("value"))
 
 
-def key_history(readings: DataFrame, limit: int = 5, width_us: int | None = None) -> DataFrame:
+def key_history(readings: DataFrame, limit: int = 5, segments: int | Sequence[int] | None = None) -> DataFrame:
     """Values of each sensor's up to ``limit`` previous readings, oldest first."""
-    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, width_us),
+    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, segments),
                        lookbacks=[Lookback("history", F.col("value"), limit)])
     return out.select("partition", "offset", "sensor_id", "history")
 
 
-def keyed_state(readings: DataFrame, limit: int = 5, width_us: int | None = None) -> DataFrame:
+def keyed_state(readings: DataFrame, limit: int = 5, segments: int | Sequence[int] | None = None) -> DataFrame:
     """Running count and bounded history per sensor, from one scan."""
-    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, width_us),
+    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, segments),
                        sums=[RunningSum("n", F.lit(1))],
                        lookbacks=[Lookback("history", F.col("value"), limit)])
     return out.select("partition", "offset", "sensor_id", "n", "history")
 
 
 def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
-                     width_us: int | None = None) -> DataFrame:
+                     segments: int | Sequence[int] | None = None) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings.
 
     Partial windows fire; a NaN inside the window makes the mean NaN.
     """
-    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, width_us),
+    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(), arrival_segment(readings, segments),
                        sums=[RunningSum("n", F.lit(1))],
                        lookbacks=[Lookback("prev", F.col("value"), size - 1)])
     fired = out.filter(F.col("n") % F.lit(slide) == 0)
@@ -97,9 +99,9 @@ def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
 
 
 def count_window_size(readings: DataFrame, size: int = 10, slide: int = 3,
-                      width_us: int | None = None) -> DataFrame:
+                      segments: int | Sequence[int] | None = None) -> DataFrame:
     """On every ``slide``-th reading of a sensor, how many rows its count window holds."""
-    positions = running_count(readings, width_us)
+    positions = running_count(readings, segments)
     return (positions.filter(F.col("n") % F.lit(slide) == 0)
             .select("partition", "offset", "sensor_id", "n",
                     F.least(F.col("n"), F.lit(size)).cast("bigint").alias("size")))

@@ -60,37 +60,45 @@ class Lookback:
     limit: int
 
 
-def estimate_segment_width(df: DataFrame, position: Column,
-                           rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                           min_width: int = 1, min_segments: int | None = None) -> int:
-    """Width of ``position`` (a long) so a segment holds about ``rows_per_segment`` rows.
-
-    Runs one aggregate over the position column only; pass the raw table so
-    the estimate costs a pruned scan and no shuffle.  The width assumes an
-    even spread over the range, so a segment of a key holding every row
-    would still be about ``rows_per_segment`` rows.  There are at least
+def segment_bounds(df: DataFrame, position: Column, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+                   min_segments: int | None = None) -> list[int]:
+    """Positions (longs) at which ``df`` falls into segments of about equally many rows, at most ``rows_per_segment``.
+
+    They are approximate quantiles, so neither a burst nor a single position
+    far from all others makes a segment large.  Pass the raw table: this then
+    costs a pruned scan of one column and no shuffle of rows.  There are at least
     ``min_segments`` segments (default: four per core of the session), so a
-    scan over all rows in one order keeps every core busy.  The width only
-    affects speed, never results.
+    scan over all rows in one order keeps every core busy.  The bounds only
+    affect speed, never results.
     """
     if min_segments is None:
         min_segments = 4 * df.sparkSession.sparkContext.defaultParallelism
-    stats = df.agg(F.count(position).alias("n"), F.min(position).alias("lo"),
-                   F.max(position).alias("hi")).first()
-    if not stats or not stats["n"]:
-        return max(min_width, 1)
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    segments = max(min_segments, math.ceil(stats["n"] / rows_per_segment))
-    return max(min_width, span // segments + 1)
-
+    segments = max(min_segments, math.ceil(df.count() / rows_per_segment))
+    shares = [i / segments for i in range(1, segments)]
+    if not shares:
+        return []
+    found = df.agg(F.percentile_approx(position, shares, 10 * segments)).first()[0]
+    return sorted(set(found or []))
 
-def numeric_segment(position: Column, width: int) -> Column:
-    """Segment id of a long position: ``floor(position / width)``."""
-    return F.floor(position / F.lit(int(width))).cast("bigint")
 
+def numeric_segment(position: Column, by: int | Sequence[int]) -> Column:
+    """Segment id of a long position: ``floor(position / by)`` for a width, the number of bounds up to it for bounds.
 
-def time_segment(ts: Column, width_us: int) -> Column:
-    return numeric_segment(F.unix_micros(ts), width_us)
+    Null positions come first, as in an ascending order.
+    """
+    if isinstance(by, int):
+        return F.coalesce(F.floor(position / F.lit(by)).cast("bigint"), F.lit(-2**63))
+    if not by:
+        return F.lit(0).cast("bigint")
+    # A binary search: each step moves on if the bound that far ahead is not beyond the position.
+    bounds = F.split(F.lit(",".join(map(str, by))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(by).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= position, at + step).otherwise(at))
+    return F.coalesce(found, F.lit(0)).cast("bigint")
+
+
+def time_segment(ts: Column, by_us: int | Sequence[int]) -> Column:
+    return numeric_segment(F.unix_micros(ts), by_us)
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

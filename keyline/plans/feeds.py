@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import alarms, documents, lateness, logs, parsing, search, tags, text
-from keyline.operators.scan import estimate_segment_width, numeric_segment, time_segment
+from keyline.operators.scan import numeric_segment, segment_bounds, time_segment
 from keyline.session import scratch_path
 from keyline.sources.tables import read_table, table_path
 
@@ -51,16 +51,16 @@ def tag_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def with_tag_time(spark: SparkSession, base: str) -> DataFrame:
     feed = _tag_feed(spark, base)
-    width = estimate_segment_width(feed, F.col("recv_id"))
+    bounds = segment_bounds(feed, F.col("recv_id"))
     return lateness.with_tag_time(parsing.valid_tag_samples(feed),
-                                  numeric_segment(F.col("recv_id"), width), "1 second")
+                                  numeric_segment(F.col("recv_id"), bounds), "1 second")
 
 
 def tag_rise_alarm(spark: SparkSession, base: str) -> DataFrame:
     feed = _tag_feed(spark, base)
-    width = estimate_segment_width(feed, F.col("recv_id"))
+    bounds = segment_bounds(feed, F.col("recv_id"))
     return alarms.tag_rise_alarm(parsing.valid_tag_samples(feed),
-                                 numeric_segment(F.col("recv_id"), width), "10 seconds")
+                                 numeric_segment(F.col("recv_id"), bounds), "10 seconds")
 
 
 def tag_current_values(spark: SparkSession, base: str) -> DataFrame:
@@ -73,9 +73,9 @@ def tag_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_snapshot(spark: SparkSession, base: str) -> DataFrame:
     feed = _tag_feed(spark, base)
-    width = estimate_segment_width(feed, F.unix_micros("received_at"))
+    bounds = segment_bounds(feed, F.unix_micros("received_at"))
     return tags.tag_snapshot(parsing.valid_tag_samples(feed), read_table(spark, base, "tag_requests"),
-                             lambda t: time_segment(t, width))
+                             lambda t: time_segment(t, bounds))
 
 
 # --- text ------------------------------------------------------------------------

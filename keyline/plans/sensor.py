@@ -15,7 +15,7 @@ from keyline.operators import alarms, lateness, parsing, rolling, routing, windo
 from keyline.operators import partitioning as placement
 from keyline.operators.routing import THRESHOLD
 from keyline.sinks import payloads, writers
-from keyline.operators.scan import estimate_segment_width
+from keyline.operators.scan import segment_bounds
 from keyline.session import scratch_path
 from keyline.sources.tables import read_table
 
@@ -24,25 +24,14 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sensor_feed")
 
 
-_WIDTHS: dict[tuple[str, str], int] = {}
-
-
-def _width(spark: SparkSession, base: str, feed: DataFrame) -> int:
-    """Arrival-time segment width for this feed, estimated once per session and folder."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _WIDTHS:
-        _WIDTHS[key] = estimate_segment_width(feed, F.unix_micros("arrival_ts"))
-    return _WIDTHS[key]
-
-
-def _readings(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
-    """Readings, one per message, and the arrival-time segment width for the ordered scans.
+def _readings(spark: SparkSession, base: str) -> tuple[DataFrame, list[int]]:
+    """Readings, one per message, and the arrival-time segment bounds for the ordered scans.
 
     Copies are dropped by a partial aggregate before its shuffle, so even a
     message delivered a huge number of times collapses on the map side.
     """
     feed = _feed(spark, base)
-    return parsing.valid_readings(feed), _width(spark, base, feed)
+    return parsing.valid_readings(feed), segment_bounds(feed, F.unix_micros("arrival_ts"))
 
 
 def _readings_with_copies(spark: SparkSession, base: str) -> DataFrame:
@@ -111,28 +100,28 @@ def print_readings(spark: SparkSession, base: str) -> DataFrame:
 # --- rolling state -------------------------------------------------------------
 
 def running_count(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.running_count(readings, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.running_count(readings, bounds)
 
 
 def running_total(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.running_total(readings, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.running_total(readings, bounds)
 
 
 def running_max_by(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.running_max_by(readings, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.running_max_by(readings, bounds)
 
 
 def running_reduce(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.running_reduce(readings, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.running_reduce(readings, bounds)
 
 
 def key_history(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.key_history(readings, limit, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.key_history(readings, limit, bounds)
 
 
 def key_map(spark: SparkSession, base: str) -> DataFrame:
@@ -141,30 +130,30 @@ def key_map(spark: SparkSession, base: str) -> DataFrame:
 
 def keyed_state_job(spark: SparkSession, base: str) -> DataFrame:
     """Running count and 5-value history per reading (the map state is ``key_map``)."""
-    readings, width = _readings(spark, base)
-    return rolling.keyed_state(readings, 5, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.keyed_state(readings, 5, bounds)
 
 
 def count_window_avg(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.count_window_avg(readings, 10, 2, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.count_window_avg(readings, 10, 2, bounds)
 
 
 def count_window_size(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return rolling.count_window_size(readings, 10, 3, width)
+    readings, bounds = _readings(spark, base)
+    return rolling.count_window_size(readings, 10, 3, bounds)
 
 
 # --- alarms and timers -------------------------------------------------------
 
 def jump_alarm(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return alarms.jump_alarm(readings, 10.0, width)
+    readings, bounds = _readings(spark, base)
+    return alarms.jump_alarm(readings, 10.0, bounds)
 
 
 def rise_alarm(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return alarms.rise_alarm(readings, "10 seconds", width)
+    readings, bounds = _readings(spark, base)
+    return alarms.rise_alarm(readings, "10 seconds", bounds)
 
 
 def delayed_events(spark: SparkSession, base: str) -> DataFrame:
@@ -191,14 +180,14 @@ def sliding_count(spark: SparkSession, base: str) -> DataFrame:
 
 # --- event time and late data --------------------------------------------------
 
-def _classified(spark: SparkSession, base: str, lateness_ms: str | int = "1 minute") -> tuple[DataFrame, int]:
-    readings, width = _readings(spark, base)
-    return lateness.classify_lateness(readings, "15 seconds", "2 seconds", lateness_ms, width), width
+def _classified(spark: SparkSession, base: str, lateness_ms: str | int = "1 minute") -> tuple[DataFrame, list[int]]:
+    readings, bounds = _readings(spark, base)
+    return lateness.classify_lateness(readings, "15 seconds", "2 seconds", lateness_ms, bounds), bounds
 
 
 def with_event_time(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return lateness.with_event_time(readings, "2 seconds", width)
+    readings, bounds = _readings(spark, base)
+    return lateness.with_event_time(readings, "2 seconds", bounds)
 
 
 def lateness_classes(spark: SparkSession, base: str) -> DataFrame:
@@ -207,8 +196,8 @@ def lateness_classes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_time_count(spark: SparkSession, base: str) -> DataFrame:
-    readings, width = _readings(spark, base)
-    return lateness.event_time_count(readings, "15 seconds", "2 seconds", width)
+    readings, bounds = _readings(spark, base)
+    return lateness.event_time_count(readings, "15 seconds", "2 seconds", bounds)
 
 
 def tumbling_min_by(spark: SparkSession, base: str) -> DataFrame:
@@ -217,8 +206,8 @@ def tumbling_min_by(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_revisions(spark: SparkSession, base: str) -> DataFrame:
-    classified, width = _classified(spark, base)
-    return lateness.window_revisions(classified, width)
+    classified, bounds = _classified(spark, base)
+    return lateness.window_revisions(classified, bounds)
 
 
 def late_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -239,11 +228,11 @@ def late_window_job(spark: SparkSession, base: str, out_dir: str | None = None)
     that table and written beside it, and the job checks that every valid
     non-NaN reading is either covered by a firing or in the side output.
     """
-    classified, width = _classified(spark, base)
+    classified, bounds = _classified(spark, base)
     out_dir = out_dir or scratch_path(spark, "late-window-job")
     classified.write.mode("overwrite").parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
-    revisions = lateness.window_revisions(stored, width)
+    revisions = lateness.window_revisions(stored, bounds)
     revisions.write.mode("overwrite").parquet(f"{out_dir}/window_revisions")
     lateness.late_rows(stored).write.mode("overwrite").parquet(f"{out_dir}/late_rows")
     check = (stored.filter(~F.isnan("value"))

@@ -19,14 +19,14 @@ def _alarm_seconds(df):
 
 def test_jump_alarm_golden(spark):
     df = readings(spark, [("a", 1, 20), ("a", 2, 30), ("a", 3, 39.5), ("a", 4, 25), ("b", 5, 100)])
-    out = alarms.jump_alarm(df, 10.0, width_us=1_500_000)
+    out = alarms.jump_alarm(df, 10.0, segments=1_500_000)
     assert sorted((r.prev_value, r.value) for r in out.collect()) == [(20.0, 30.0), (39.5, 25.0)]
 
 
 def test_jump_alarm_never_fires_on_nan(spark):
     df = readings(spark, [("a", 1, 20), ("a", 2, float("nan")), ("a", 3, 90), ("a", 4, float("inf")),
                           ("a", 5, float("inf"))])
-    out = alarms.jump_alarm(df, 10.0, width_us=1_000_000)
+    out = alarms.jump_alarm(df, 10.0, segments=1_000_000)
     assert [(r.prev_value, r.value) for r in out.collect()] == [(90.0, float("inf"))]
 
 
@@ -38,7 +38,7 @@ def test_jump_alarm_never_fires_on_nan(spark):
 ])
 def test_rise_alarm_golden(spark, rows, sensor_expected, tag_expected):
     df = readings(spark, [("a", t, v) for t, v in rows])
-    assert _alarm_seconds(alarms.rise_alarm(df, "10 seconds", width_us=3_000_000)) == sensor_expected
+    assert _alarm_seconds(alarms.rise_alarm(df, "10 seconds", segments=3_000_000)) == sensor_expected
     tags = df.select(F.col("sensor_id").alias("name"), F.col("offset").alias("recv_id"),
                      F.col("arrival_ts").alias("received_at"), "value")
     out = alarms.tag_rise_alarm(tags, numeric_segment(F.col("recv_id"), 2), "10 seconds")

@@ -28,10 +28,10 @@ def test_event_times_beyond_the_calendar(spark):
     rows = [(0, 1, 1_000, "a", 5_000, 1.0), (0, 2, 2_000, "a", HIGHEST, 2.0), (0, 3, 3_000, "a", -HIGHEST - 1, 3.0)]
     readings = spark.createDataFrame(rows, "partition int, offset long, ms long, sensor_id string, event_ms long, value double").withColumn(
         "arrival_ts", F.timestamp_millis("ms")).drop("ms")
-    timed = {r.offset: r for r in lateness.with_event_time(readings, width_us=1_000_000).collect()}
+    timed = {r.offset: r for r in lateness.with_event_time(readings, segments=1_000_000).collect()}
     assert [timed[k].event_time is None for k in (1, 2, 3)] == [False, True, True]
     assert timed[3].watermark_ms == HIGHEST - 2_001
-    classes = {r.offset: r["class"] for r in lateness.classify_lateness(readings, width_us=1_000_000).collect()}
+    classes = {r.offset: r["class"] for r in lateness.classify_lateness(readings, segments=1_000_000).collect()}
     assert classes == {1: "on_time", 2: "on_time", 3: "late"}
     days = readings.select(utc_day_of_ms(F.col("event_ms")).cast("string").alias("d")).collect()
     assert sorted(str(r.d) for r in days) == ["1970-01-01", "None", "None"]

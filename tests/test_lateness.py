@@ -13,14 +13,14 @@ def _df(spark):
 
 
 def test_classes(spark):
-    out = lateness.classify_lateness(_df(spark), width_us=2_000_000)
+    out = lateness.classify_lateness(_df(spark), segments=2_000_000)
     classes = [r["class"] for r in out.orderBy("offset").collect()]
     assert classes == ["on_time"] * 5 + ["allowed", "on_time", "allowed", "on_time", "late"]
 
 
 def test_window_revisions_and_late_side_output(spark):
-    classified = lateness.classify_lateness(_df(spark), width_us=3_000_000)
-    fired = lateness.window_revisions(classified, width_us=1_000_000)
+    classified = lateness.classify_lateness(_df(spark), segments=3_000_000)
+    fired = lateness.window_revisions(classified, segments=1_000_000)
     got = sorted((r.window_start.timestamp() if r.window_start.tzinfo else
                   r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp(),
                   r.revision, r.offset) for r in fired.collect())
@@ -29,12 +29,12 @@ def test_window_revisions_and_late_side_output(spark):
 
 
 def test_tumbling_min_by_drops_late_rows(spark):
-    classified = lateness.classify_lateness(_df(spark), width_us=3_000_000)
+    classified = lateness.classify_lateness(_df(spark), segments=3_000_000)
     assert sorted(r.offset for r in lateness.tumbling_min_by(classified).collect()) == [2, 3, 6]
 
 
 def test_watermark_never_decreases(spark):
-    out = lateness.with_event_time(_df(spark), "2 seconds", width_us=2_000_000)
+    out = lateness.with_event_time(_df(spark), "2 seconds", segments=2_000_000)
     marks = [r.watermark_ms for r in out.orderBy("offset").collect()]
     assert marks[0] is None
     assert all(a <= b for a, b in zip(marks[1:], marks[2:]))

@@ -49,6 +49,6 @@ def lateness_model(events, size, delay, late):
 @given(st.lists(st.integers(0, 200_000), min_size=1, max_size=30))
 def test_lateness_classes_match_model(spark, times):
     df = readings(spark, [("s", i, 1.0, t) for i, t in enumerate(times)])
-    out = lateness.classify_lateness(df, "15 seconds", "2 seconds", "1 minute", width_us=3_000_000)
+    out = lateness.classify_lateness(df, "15 seconds", "2 seconds", "1 minute", segments=3_000_000)
     got = [r["class"] for r in out.orderBy("offset").collect()]
     assert got == lateness_model(times, 15_000, 2_000, 60_000)

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import Lookback, RunningExtreme, RunningSum, numeric_segment, ordered_scan, window_scan
+from keyline.operators.scan import (Lookback, RunningExtreme, RunningSum, numeric_segment, ordered_scan,
+                                    segment_bounds, window_scan)
 
 
 def _table(spark, seed):
@@ -31,10 +32,10 @@ def _collect(df, cols):
     return sorted(tuple(norm(r[c]) for c in cols) for r in df.collect())
 
 
-@pytest.mark.parametrize("width", [1, 13, 250, 10_000])
+@pytest.mark.parametrize("width", [1, 13, 250, 10_000, [], [5], [0, 40, 41, 700, 2000, 9000]])
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_segmented_equals_plain_window(spark, width, keys):
-    df = _table(spark, width)
+    df = _table(spark, str(width))
     order = [F.col("pos"), F.col("id")]
     spec = dict(
         sums=[RunningSum("n", F.lit(1)), RunningSum("before", F.lit(1), inclusive=False)],
@@ -53,3 +54,13 @@ def test_segment_must_only_add_columns(spark):
                        sums=[RunningSum("n", F.lit(1))])
     assert out.columns == ["k", "pos", "id", "value", "n"]
     assert out.count() == df.count()
+
+
+def test_segments_stay_small_with_an_outlier_and_a_burst(spark):
+    week = spark.range(4000).select((F.lit(1_700_000_000_000_000) + F.col("id") * 150_000_000).alias("pos"))
+    burst = spark.range(4000).select((F.lit(1_700_300_000_000_000) + F.col("id")).alias("pos"))
+    rows = week.union(burst).union(spark.createDataFrame([(31_536_000_000_000,), (None,)], "pos long"))
+    bounds = segment_bounds(rows, F.col("pos"), min_segments=40)
+    sizes = [r["count"] for r in rows.groupBy(numeric_segment(F.col("pos"), bounds)).count().collect()]
+    assert len(sizes) >= 35 and sum(sizes) == 8002 and max(sizes) <= 2 * 8002 / 40
+    assert segment_bounds(rows.limit(0), F.col("pos")) == []
