@@ -3,9 +3,9 @@
 Sources: landed feed files (replayable, used for tests and backfills),
 Kafka topics and sockets.  Sinks write each micro-batch idempotently: a
 batch's rows go to a folder named by its batch id (overwritten on replay),
-and upserts produce a new snapshot version per batch, so a batch replayed
-after a failure leaves the result unchanged.  Progress and state live under
-the checkpoint folder, which must be shared storage on a cluster.
+so a batch replayed after a failure leaves the result unchanged.  Upserts do
+the same with the newest row of each key that a batch touches; readers take the latest of them.
+Progress and state live under the checkpoint folder, which must be shared storage on a cluster.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators import parsing, text
@@ -93,11 +92,12 @@ def ingest_sensor_stream(feed: DataFrame, readings_path: str, rejects_path: str,
     messages = drop_copies(feed.select("partition", "offset", "arrival_ts", "line"), dedupe_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsing.classify_sensor_messages(batch)
+        parsed = parsing.classify_sensor_messages(batch).persist()
         parsed.filter(F.col("reason").isNull()).select(*parsing.READING_COLUMNS) \
             .write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
         parsed.filter(F.col("reason").isNotNull()).select("partition", "offset", "arrival_ts", "line", "reason") \
             .write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+        parsed.unpersist()
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="60 seconds")
     return writer.start()
@@ -175,74 +175,41 @@ def append_batches(df: DataFrame, path: str, checkpoint: str, trigger_once: bool
     return writer.start()
 
 
-def upsert_batches(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
-                   trigger_once: bool = True) -> StreamingQuery:
-    """Keep a table current by ``keys``: each batch merges its updated rows into a new snapshot version.
+def upsert_batches(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str], order: Sequence[str] = (),
+                   trigger_once: bool = True, output_mode: str = "update") -> StreamingQuery:
+    """Keep a table current by ``keys``; ``current_rows`` reads it.
 
-    Version ``v`` is the previous version with the batch's rows replacing
-    those of equal keys, written to ``path/v=<batch id>``; replaying a batch
-    rewrites the same version from the same inputs.
+    A batch adds only the rows it changes, the last by ``order`` where it holds several of a key, and
+    never touches what earlier batches wrote.  To shorten a table with many batches, write its ``current_rows`` elsewhere.
     """
-    keys = list(keys)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.dropDuplicates(keys)
-        newest, before = _pointer(spark, path)
-        # A replayed batch finds itself as newest and merges from the version before it.
-        base = before if newest == batch_id else newest
-        previous = None if base is None else spark.read.parquet(f"{path}/v={base}")
-        merged = updates if previous is None else (
-            previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates))
-        merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-        spark.createDataFrame([(f"{batch_id},{'' if base is None else base}",)], "value string") \
-            .write.mode("overwrite").text(f"{path}/_latest")
-    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = newest(batch, keys, order) if order else batch.dropDuplicates(list(keys))
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="60 seconds")
     return writer.start()
 
 
-def map_table_batches(changes: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep the map table (sensor_id, entry, value) from per-reading map operations.
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row by ``order`` of each key, by partial aggregates."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_newest")).select(*keys, "_newest.*")
 
-    Each batch applies its last operation per (sensor_id, entry) to the
-    previous version: removes delete, puts replace.  Versions are written per
-    batch id, so a replayed batch rewrites the same version.
-    """
-    keys = ["sensor_id", "entry"]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = (batch.groupBy(*keys)
-                .agg(F.max_by(F.struct("op", "value"), F.struct("sensor_id", "n")).alias("w"))
-                .select(*keys, F.col("w.op").alias("op"), F.col("w.value").alias("value")))
-        newest, before = _pointer(spark, path)
-        base = before if newest == batch_id else newest
-        previous = None if base is None else spark.read.parquet(f"{path}/v={base}")
-        puts = last.filter(F.col("op") == "put").select(*keys, "value")
-        merged = puts if previous is None else (
-            previous.join(last.select(*keys), keys, "left_anti").unionByName(puts))
-        merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-        spark.createDataFrame([(f"{batch_id},{'' if base is None else base}",)], "value string") \
-            .write.mode("overwrite").text(f"{path}/_latest")
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table kept by ``upsert_batches``."""
+    return newest(spark.read.parquet(path), keys, ["batch"]).drop("batch")
 
 
-def _pointer(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
-    """(newest version, the version it was merged from) of an upserted table."""
-    try:
-        newest, before = spark.read.text(f"{path}/_latest").first()["value"].split(",")
-    except AnalysisException:
-        return None, None
-    return int(newest), (int(before) if before else None)
+def upsert_map(changes: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep the map table (sensor_id, entry, value) from per-reading map operations; ``current_map`` reads it."""
+    return upsert_batches(changes.select("sensor_id", "entry", "op", "value", "n"), path, checkpoint,
+                          ["sensor_id", "entry"], ["n"], trigger_once, "append")
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest snapshot version written by ``upsert_batches``, or None."""
-    newest, _ = _pointer(spark, path)
-    return None if newest is None else spark.read.parquet(f"{path}/v={newest}")
+def current_map(spark: SparkSession, path: str) -> DataFrame:
+    """Map entries whose last operation is a put."""
+    return current_rows(spark, path, ["sensor_id", "entry"]).where("op = 'put'").select("sensor_id", "entry", "value")
 
 
 def run(query: StreamingQuery) -> None:

@@ -33,4 +33,4 @@ def test_lagging_partitions_lose_nothing(spark, tmp_path, scratch):
 
     jobs.run(jobs.upsert_batches(jobs.tumbling_count_stream(jobs.stream_readings(stream())), f"{scratch}/win", f"{scratch}/ck-win",
                                  ["sensor_id", "window_start"]))
-    assert jobs.latest_version(spark, f"{scratch}/win").agg({"n": "sum"}).first()[0] == readings
+    assert jobs.current_rows(spark, f"{scratch}/win", ["sensor_id", "window_start"]).agg({"n": "sum"}).first()[0] == readings

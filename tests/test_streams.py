@@ -72,7 +72,7 @@ def test_keyed_streams_survive_restarts(spark, landed, scratch):
         return jobs.append_batches(jobs.keyed_state_stream(stream()), f"{scratch}/keyed", f"{scratch}/ck-keyed")
 
     def keyed_map():
-        return jobs.map_table_batches(jobs.keyed_state_stream(stream()), f"{scratch}/map", f"{scratch}/ck-map")
+        return jobs.upsert_map(jobs.keyed_state_stream(stream()), f"{scratch}/map", f"{scratch}/ck-map")
 
     rounds = [[0, 1], [2], [3, 4]]
     for i, chunk in enumerate(rounds):
@@ -88,9 +88,9 @@ def test_keyed_streams_survive_restarts(spark, landed, scratch):
     assert sorted(spark_rows(got_count)) == sorted(spark_rows(sensor.running_count(spark, src)))
     got_keyed = spark.read.parquet(f"{scratch}/keyed").select("partition", "offset", "sensor_id", "n", "history")
     assert sorted(spark_rows(got_keyed)) == sorted(spark_rows(sensor.keyed_state_job(spark, src)))
-    got_map = jobs.latest_version(spark, f"{scratch}/map").select("sensor_id", "entry", "value")
+    got_map = jobs.current_map(spark, f"{scratch}/map")
     assert sorted(spark_rows(got_map)) == sorted(spark_rows(sensor.key_map(spark, src)))
-    got_win = jobs.latest_version(spark, f"{scratch}/win").select("sensor_id", "window_start", "window_end", "n")
+    got_win = jobs.current_rows(spark, f"{scratch}/win", ["sensor_id", "window_start"]).select("sensor_id", "window_start", "window_end", "n")
     assert sorted(spark_rows(got_win)) == sorted(spark_rows(sensor.tumbling_count(spark, src)))
 
 
@@ -102,7 +102,7 @@ def test_word_count_stream_upserts_final_counts(spark, landed, scratch):
         return jobs.upsert_batches(jobs.word_count_stream(lines), f"{scratch}/words", f"{scratch}/ck", ["word"])
 
     _run_in_rounds(spark, count, parts, [[0], [1, 2]])
-    got = jobs.latest_version(spark, f"{scratch}/words").select("word", "n")
+    got = jobs.current_rows(spark, f"{scratch}/words", ["word"]).select("word", "n")
     assert sorted(spark_rows(got)) == sorted(spark_rows(feeds.text_word_count(spark, src)))
 
 
@@ -116,9 +116,10 @@ def test_late_side_output_is_a_subset_of_replayed_lateness(spark, landed, scratc
 
     jobs.run(jobs.append_batches(stream(), f"{scratch}/late", f"{scratch}/ck-late"))
     out = spark.read.parquet(f"{scratch}/late")
-    stream_late = {(r.partition, r.offset) for r in out.filter("late").collect()}
-    replay_late = {(r.partition, r.offset) for r in sensor.late_rows(spark, src).collect()}
-    assert stream_late and stream_late <= replay_late
+    stream_late = sorted(spark_rows(out.filter("late").select("partition", "offset", "sensor_id", "event_ms", "value")))
+    replay_late = spark_rows(sensor.late_rows(spark, src).select("partition", "offset", "sensor_id", "event_ms", "value"))
+    assert stream_late and set(stream_late) <= set(replay_late)
+    assert len(stream_late) == len(set(stream_late))  # redelivered copies are late once
     fired = out.filter("not late")
     assert fired.groupBy("sensor_id", "window_start_ms", "revision").count().filter("count > 1").count() == 0
 
@@ -137,3 +138,11 @@ def test_ingest_stream_writes_readings_and_quarantine_once(spark, landed, scratc
     assert sorted(spark_rows(got)) == sorted(spark_rows(sensor.sensor_feed_ingest(spark, src)))
     bad = spark.read.parquet(f"{scratch}/rejects").drop("batch")
     assert sorted(spark_rows(bad)) == sorted(spark_rows(sensor.sensor_feed_rejects(spark, src)))
+
+
+def test_half_written_batches_leave_upserted_rows_alone(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n long")
+    rows.write.parquet(f"{scratch}/table/batch=0")
+    rows.where("word = 'b'").withColumn("n", rows.n + 5).write.parquet(f"{scratch}/table/batch=1")
+    os.makedirs(f"{scratch}/table/batch=2/_temporary/0")  # what a driver lost during its write leaves
+    assert sorted(spark_rows(jobs.current_rows(spark, f"{scratch}/table", ["word"]))) == [("a", 1), ("b", 7)]
