@@ -7,6 +7,7 @@ Each distinct word is encoded once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +30,43 @@ def lowered(text: str) -> str:
     return text if "<|" in text else text.lower()
 
 
+class Places(dict):
+    """Numbers words in the order they come: a lookup gives a new word the next number."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class WordMemo:
     """Ids of words, kept in flat arrays; ``encode`` gives the ids of new words one after the other, and how many each has."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.at: dict[str, int] = {}
+        self.at = Places()
         self.flat = np.zeros(1 << 20, np.uint32)
         self.start = np.zeros(1 << 17, np.int64)
         self.size = np.zeros(1 << 17, np.int32)
         self.used = np.zeros(1 << 17, np.int64)
         self.filled = 0
 
-    def add(self, words: list[str]) -> None:
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of the words are, after one lookup each; those of new words are encoded."""
+        known = len(self.at)
+        at = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
+        if new := list(islice(reversed(self.at), len(self.at) - known))[::-1]:
+            try:
+                self.add(new, known)
+            except BaseException:  # a worker may outlive a failed task
+                for word in new:
+                    del self.at[word]
+                raise
+        return at
+
+    def add(self, words: list[str], n: int) -> None:
+        """Keep the ids of words, of which the first has place ``n``."""
         ids, sizes = self.encode(words)
-        n, total = len(self.at), int(sizes.sum())
+        total = int(sizes.sum())
         while n + len(words) > len(self.start):
             self.start, self.size, self.used = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size, self.used))
         while self.filled + total > len(self.flat):
@@ -52,7 +75,6 @@ class WordMemo:
         self.start[n:n + len(words)] = self.filled + np.cumsum(sizes) - sizes
         self.size[n:n + len(words)] = sizes
         self.filled += total
-        self.at.update(zip(words, range(n, n + len(words))))
 
     def gather(self, at: np.ndarray) -> np.ndarray:
         """The ids of the words at these places, one after the other."""
@@ -66,7 +88,7 @@ class WordMemo:
         often = np.argsort(-self.used[:len(words)], kind="stable")[:MEMO // 2]
         keep = np.sort(often[self.used[often] >= 3])
         flat, sizes, used = self.gather(keep), self.size[keep], self.used[keep]
-        self.at = dict(zip(words[keep], range(len(keep))))
+        self.at = Places(zip(words[keep], range(len(keep))))
         self.flat[:len(flat)], self.filled = flat, len(flat)
         self.used[:] = 0
         self.start[:len(keep)], self.size[:len(keep)], self.used[:len(keep)] = np.cumsum(sizes) - sizes, sizes, used
@@ -77,10 +99,7 @@ class WordMemo:
             self.shrink()
         parts = [[] if not t else [t] if any(c in t for c in ODD) else lowered(t).split() for t in texts]
         words = [w for part in parts for w in part]
-        new = [w for w in dict.fromkeys(words) if w not in self.at]
-        if new:
-            self.add(new)
-        at = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
+        at = self.places(words)
         self.used += np.bincount(at, minlength=len(self.used))
         total = np.concatenate([[0], np.cumsum(self.size[at], dtype=np.int64)])
         first = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
