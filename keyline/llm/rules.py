@@ -19,6 +19,15 @@ COMMON = {
     "fr": "le la les et des en un une du que est pour dans par sur au pas plus".split(),
     "es": "el los las y del que una por con para se su al lo como más pero".split(),
 }
+#: The usual make-up of these languages' texts: shares of the character classes, and of each language's common words and all others.
+USUAL = {
+    "en": {"kinds": [0.7941, 0.1656, 0.0010, 0.0153, 0.0240, 0.0], "common": [0.2047, 0.0, 0.0024, 0.0, 0.7929]},
+    "de": {"kinds": [0.7788, 0.1481, 0.0008, 0.0158, 0.0208, 0.0357], "common": [0.0178, 0.1799, 0.0102, 0.0, 0.7921]},
+    "fr": {"kinds": [0.7303, 0.1518, 0.0015, 0.0136, 0.0222, 0.0806], "common": [0.0050, 0.0109, 0.1441, 0.0054, 0.8346]},
+    "es": {"kinds": [0.7402, 0.1482, 0.0007, 0.0186, 0.0215, 0.0710], "common": [0.0037, 0.0001, 0.0593, 0.0994, 0.8375]},
+}
+#: Another language's make-up is learned from its own texts, if so many pass the counts.
+LEAST_TEXTS = 100
 #: Texts of fewer words are not judged by their histograms.
 LEAST_WORDS = 50
 #: Largest distance (0 to 1) from the nearest language: of character classes, of common words.
@@ -62,23 +71,23 @@ def shares(column: str) -> Column:
     return F.transform(column, lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
 
 
-def distance(own: str, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (base 2) between a column of shares and fixed shares."""
+def distance(own: str, reference: list[Column]) -> Column:
+    """Jensen-Shannon distance (base 2) between a column of shares and a reference's; null where the reference is."""
     def part(x: Column, mean: Column) -> Column:
         return F.when(x > 0, x * F.log2(x / mean)).otherwise(0.0)
     total = F.lit(0.0)
     for k, r in enumerate(reference):
         x = F.get(own, F.lit(k))
-        total = total + part(x, (x + r) / 2) + part(F.lit(r), (x + r) / 2)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+        total = total + part(x, (x + r) / 2) + part(r, (x + r) / 2)
+    return F.when(reference[0].isNotNull(), F.sqrt(F.greatest(total / 2, F.lit(0.0))))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per row of ``docs``: the counts, base_failed, both distances and kept.
 
     A text fails at once with under 50 words, or where over half of its words lie in three-word windows that it repeats.
-    Others are kept if both histograms are near enough to one language's.  A language's reference is the mean over all its
-    documents; languages with under a hundredth of the documents have none, so at most 100 exist.
+    Others are kept if both histograms are near enough to one language's in ``USUAL``, or to the mean of their own language's texts
+    where it has ``LEAST_TEXTS``.  Where a text's language has neither, nothing says what is usual: the distances are null and do not count.
     Null texts count as empty.  Rows that repeat an id each get a row.  Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -89,12 +98,15 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         "id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.array(*(c.cast("double") for c in kinds)).alias("kinds"), F.array(*(c.cast("double") for c in common)).alias("common")), "rules")
     rows = rows.withColumns({"kinds": shares("kinds"), "common": shares("common"), "base_failed": F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")})
-    good = rows.where("not base_failed")
-    mean = lambda c, n: F.array(*(F.avg(F.get(c, F.lit(k))) for k in range(n))).alias(c)
-    references = good.groupBy("lang").agg(F.count("*").alias("n"), mean("kinds", len(kinds)), mean("common", len(common)))
-    references = references.where(F.col("n") * 100 >= good.count()).collect()
-    nearest = lambda c: F.least(*(distance(c, r[c]) for r in references), F.lit(1.0), F.lit(1.0))
-    rows = rows.withColumns({"kinds_distance": nearest("kinds"), "common_distance": nearest("common")})
-    far = (F.col("n_words") >= LEAST_WORDS) & ((F.col("kinds_distance") > FARTHEST[0]) | (F.col("common_distance") > FARTHEST[1]))
+    sizes = {"kinds": len(kinds), "common": len(common)}
+    known = F.coalesce(F.col("lang").isin(*USUAL), F.lit(False))
+    mean = lambda c: F.array(*(F.avg(F.get(c, F.lit(k))) for k in range(sizes[c]))).alias(f"own_{c}")
+    learned = rows.where(~F.col("base_failed") & ~known).groupBy("lang").agg(F.count("*").alias("n"), *map(mean, sizes)).where(F.col("n") >= LEAST_TEXTS)
+    rows = rows.join(F.broadcast(learned.drop("n")), "lang", "left")
+    judged = known | F.col("own_kinds").isNotNull()
+    nearest = lambda c: F.when(judged, F.least(
+        *(distance(c, [F.lit(x) for x in usual[c]]) for usual in USUAL.values()), distance(c, [F.get(f"own_{c}", F.lit(k)) for k in range(sizes[c])])))
+    rows = rows.withColumns({f"{c}_distance": nearest(c) for c in sizes})
+    far = judged & (F.col("n_words") >= LEAST_WORDS) & ((F.col("kinds_distance") > FARTHEST[0]) | (F.col("common_distance") > FARTHEST[1]))
     return rows.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & ~far).alias("kept"), "kinds_distance", "common_distance")

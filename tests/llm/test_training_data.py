@@ -171,6 +171,29 @@ def test_rule_counts(spark):
     assert got[1]["n_words"] == 0 and got[len(ODD_TEXTS) + 1]["base_failed"]
 
 
+def test_rare_languages_are_not_judged_by_others(spark):
+    """Made-up texts: invented words with each language's common words among them."""
+    rng = random.Random(9)
+    common = {**rules.COMMON, "it": "il di che è della sono".split(), None: ["og"]}
+
+    def text(lang):
+        return " ".join(rng.choice(common[lang]) if rng.random() < 0.2 else w for w in invented(1, rng.random())[0].split())
+    langs = ["en"] * 300 + ["de", "de", "fr", "es", "it", None]
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(langs)] + [(900, "<|> " * 3 + "%$ &| #* " * 9 + " ".join(f"{k}$%|<" for k in range(90)), "de")],
+                                 "doc_id long, text string, lang string")
+    got = rows(rules.judge(docs))
+    assert [i for i in range(len(langs)) if not got[i]["kept"]] == [] and not got[900]["kept"] and not got[900]["base_failed"]
+    assert got[304]["kinds_distance"] is None and got[300]["kinds_distance"] < 0.3
+    alone = rows(rules.judge(docs.where("doc_id in (0, 300, 302, 303)")))
+    assert all(alone[i] == got[i] for i in alone)
+
+
+def test_other_languages_are_judged_by_their_own_texts(spark):
+    texts = invented(rules.LEAST_TEXTS) + [" ".join(f"{k}$%|<" for k in range(90))]  # the last is made-up junk
+    got = rows(rules.judge(table(spark, texts, "xx")))
+    assert [i for i in got if not got[i]["kept"]] == [rules.LEAST_TEXTS]
+
+
 def test_class_model_base_scores(spark):
     texts = invented(60) + ODD_TEXTS
     model, rarer = class_lm.learn(table(spark, texts[:50]))
