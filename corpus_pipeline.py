@@ -42,8 +42,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return packing.pack(written(packing.cut(docs, tokenizer_file(), end=1).drop("ids"), "pieces"))
+    """Every piece of every document: its token ids (little-endian u4 in a binary), training sequence and offset.
+
+    The plan needs lengths alone, so the ids join their places at the end, by a number that also tells pieces of repeated or missing ids apart.
+    """
+    pieces = written(packing.cut(docs, tokenizer_file(), end=1).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    return packing.pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [

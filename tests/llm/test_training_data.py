@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyline.llm import class_lm, embeddings, importance, minhash, packing, rules, sharding, token_files, toxicity, trie_bpe
 from keyline.llm.common import components, numbered, written
 from keyline.session import scratch_path
@@ -157,6 +158,14 @@ def test_packing_places_every_piece_once(spark, encoded):
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() <= 128
 
 
+def test_the_pipeline_returns_token_ids(spark, encoded):
+    _, texts, ids = encoded
+    docs = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 1, F.col("doc_id")))  # ids 0 and 1 are missing
+    got = corpus_pipeline.pack_sequences(spark, docs.union(docs.where("doc_id = 5")), "").collect()
+    want = [(i if i > 1 else None, own + [1]) for i, own in enumerate(ids)] + [(5, ids[5] + [1])]
+    assert sorted((str(r["doc_id"]), np.frombuffer(r["ids"], "<u4").tolist()) for r in got) == sorted((str(i), own) for i, own in want)
+
+
 def test_patterns_hold_the_demand():
     sizes, demand = np.array([3, 5, 7, 11, 16]), np.array([100, 77, 31, 40, 9])
     plan = packing.patterns(sizes, demand, 16)
