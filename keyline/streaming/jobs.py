@@ -133,18 +133,35 @@ def keyed_state_stream(readings: DataFrame, limit: int = 5) -> DataFrame:
     return out.withColumn("history", history)
 
 
-def rise_alarm_stream(readings: DataFrame, duration_us: int = 10_000_000, delay: str = "0 seconds") -> DataFrame:
-    """Rise alarms with timers on the arrival clock (event-time mode over ``arrival_ts``)."""
+def _on_arrival_clock(readings: DataFrame, delay: str) -> DataFrame:
+    """Readings whose timers fire once the newest arrival is ``delay`` past them.
+
+    Spark drops rows behind the watermark where it finds the watermark's column.  Without that column,
+    which ``arrival_us`` stands in for, every reading reaches its processor, however far its bus partition lags.
+    """
+    return readings.withWatermark("arrival_ts", delay).drop("arrival_ts")
+
+
+def rise_alarm_stream(readings: DataFrame, duration_us: int = 10_000_000, *, delay: str) -> DataFrame:
+    """Rise alarms with timers on the arrival clock.
+
+    ``delay`` is how far bus partitions may lag behind each other.  Readings that lag further still count, but a
+    deadline may have fired before a reading that would have cancelled it.
+    """
     _use_rocksdb(readings.sparkSession)
-    return (readings.withWatermark("arrival_ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+    return (_on_arrival_clock(readings, delay).groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=RiseAlarmProcessor(duration_us), outputStructType=RiseAlarmProcessor.OUTPUT,
         outputMode="Append", timeMode="EventTime"))
 
 
 def delayed_events_stream(readings: DataFrame, after_us: int = 5_000_000, delay: str = "0 seconds") -> DataFrame:
-    """Timers ``after_us`` past each arrival per sensor, fired as the arrival watermark passes them."""
+    """Timers ``after_us`` past each arrival per sensor, fired as the arrival watermark passes them.
+
+    ``delay`` is how far bus partitions may lag behind each other.  Readings that lag further set their timers too; one
+    that equals a timer already fired fires again.
+    """
     _use_rocksdb(readings.sparkSession)
-    return (readings.withWatermark("arrival_ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+    return (_on_arrival_clock(readings, delay).groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=DelayedEventsProcessor(after_us), outputStructType=DelayedEventsProcessor.OUTPUT,
         outputMode="Append", timeMode="EventTime"))
 

@@ -2,8 +2,9 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from keyline.operators import parsing
+from keyline.operators import alarms, parsing
 from keyline.streaming import jobs
 from oracle import data_dir
 
@@ -34,3 +35,27 @@ def test_lagging_partitions_lose_nothing(spark, tmp_path, scratch):
     jobs.run(jobs.upsert_batches(jobs.tumbling_count_stream(jobs.stream_readings(stream())), f"{scratch}/win", f"{scratch}/ck-win",
                                  ["sensor_id", "window_start"]))
     assert jobs.current_rows(spark, f"{scratch}/win", ["sensor_id", "window_start"]).agg({"n": "sum"}).first()[0] == readings
+
+
+def test_timers_of_lagging_partitions_fire(spark, tmp_path, scratch):
+    feed = pq.read_table(f"{data_dir('sf0.001')}/sensor_feed.parquet")
+    (tmp_path / "sensor_feed").mkdir()
+    partition = feed.column("partition").to_pylist()
+    for p in sorted(set(partition)):  # each file spans the whole week, so all but the first lie behind the watermark
+        pq.write_table(feed.filter(pa.array([x == p for x in partition])), tmp_path / f"sensor_feed/part-{p:04d}.parquet")
+    readings = parsing.valid_readings(spark.read.parquet(f"{tmp_path}/sensor_feed")).cache()
+    newest = readings.groupBy("partition").agg(F.max("arrival_ts").alias("t")).agg(F.min("t")).first()[0]
+    whole = readings.groupBy("sensor_id").agg(F.countDistinct("partition").alias("n")).where("n = 1").select("sensor_id")
+
+    def fired(job, name):
+        stream = jobs.stream_readings(jobs.read_landed_stream(spark, str(tmp_path), "sensor_feed", files_per_batch=1))
+        jobs.run(jobs.append_batches(job(stream, delay="0 seconds"), f"{scratch}/{name}", f"{scratch}/ck-{name}"))
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    def times(df, column):
+        return {tuple(r) for r in df.where(F.col(column) < F.lit(newest)).select("sensor_id", F.unix_millis(column)).collect()}
+
+    got = times(fired(jobs.delayed_events_stream, "timers"), "fire_time")
+    assert got == times(alarms.delayed_events(readings), "fire_time")
+    got = times(fired(jobs.rise_alarm_stream, "rises").join(whole, "sensor_id"), "alarm_time")
+    assert got and got == times(alarms.rise_alarm(readings.join(whole, "sensor_id")), "alarm_time")
