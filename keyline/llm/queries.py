@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import class_lm, embeddings, importance, minhash, packing, rules, sharding, token_files, trie_bpe
+from keyline.llm import class_lm, divergence, embeddings, importance, minhash, packing, rules, secrets, sharding, token_files, trie_bpe
 from keyline.llm import toxicity as toxic
 from keyline.llm.common import read_table, written
 from keyline.session import scratch_path
@@ -91,3 +91,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.cut(read_table(spark, folder, "documents"), tokenizer_file(), end=1)
     return packing.pack(written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and the words that set each apart."""
+    return divergence.audit(read_table(spark, folder, "documents"), 30, 50)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts of the known forms, a digest of their places, and the places of all findings."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"].isin(*secrets.KNOWN))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, secrets.KNOWN), F.sha2(places(known), 256).alias("base_sha256"), places("secrets").alias("spans"))
