@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from keyline.llm.common import kept_by_worker, slices
+from keyline.llm.common import in_small_batches, kept_by_worker, slices
 from keyline.llm.tokens import WordMemo, flat
 
 #: Printable Latin characters, which normalization leaves alone but for their case.
@@ -34,17 +34,33 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+def read_spec(path: str) -> dict:
+    """A tokenizer file's content."""
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def token_names(path: str) -> list[str]:
+    """The name of each token id of a tokenizer file."""
+    spec = read_spec(path)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = [""] * (1 + max(ids.values()))
+    for name, k in ids.items():
+        names[k] = name
+    return names
+
+
 class TrieEncoder:
     """Encodes words with a tokenizer file's vocabulary and merges."""
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        spec = read_spec(path)
         model = spec["model"]
         self.end = model.get("end_of_word_suffix") or ""
         self.vocab: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.names = token_names(path)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
         self.rank: dict[tuple[int, int], int] = {}
@@ -54,12 +70,11 @@ class TrieEncoder:
             self.rank[pair] = k
             self.made[self.vocab[a + b]] = (k, *pair)
         self.longest = max(len(t.removesuffix(self.end)) for t in self.vocab)
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.apart: dict[int, bool] = {}
 
     def stays_apart(self, a: int, b: int) -> bool:
         """Whether no merge crosses the border between two tokens: undoes their merges from the latest to the earliest."""
-        if (out := self.apart.get((a, b))) is None:
+        if (out := self.apart.get(a << 32 | b)) is None:
             x, y, until, out = a, b, len(self.rank), True
             while out:
                 if self.rank.get((x, y), until) < until:
@@ -72,7 +87,7 @@ class TrieEncoder:
                     until, x = made_x[0], made_x[2]
                 else:
                     break
-            self.apart[a, b] = out
+            self.apart[a << 32 | b] = out
         return out
 
     def last_token(self, word: str, states: list[int], n: int, suffix: str = "") -> int:
@@ -83,9 +98,9 @@ class TrieEncoder:
                 return token
         raise ValueError(f"no token ends {word[:n]!r}")
 
-    def walk(self, words: Iterable[str]) -> None:
-        """Encode distinct words, depth first: sorted words visit the trie's nodes in that order."""
-        states, before = [-1], ""
+    def walk(self, words: Iterable[str]) -> dict[str, list[int]]:
+        """The tokens of distinct words, depth first: sorted words visit the trie's nodes in that order."""
+        found, states, before = {}, [-1], ""
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
             del states[shared + 1:]
@@ -100,16 +115,9 @@ class TrieEncoder:
                     break
                 token = states[n]
                 size = len(self.names[token])
-            self.known[word] = ids[::-1]
+            found[word] = ids[::-1]
             before = word[:len(states) - 1]
-
-    @property
-    def names(self) -> list[str]:
-        if not hasattr(self, "_names"):
-            self._names = [""] * (1 + max([*self.vocab.values(), *self.special.values()]))
-            for name, k in (self.vocab | self.special).items():
-                self._names[k] = name
-        return self._names
+        return found
 
     def pieces(self, word: str) -> list[str | int]:
         """The units that merges never leave, spelled in byte letters; special tokens as ids."""
@@ -127,12 +135,12 @@ class TrieEncoder:
         return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
     def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  Only the memo of ``worker_encoder`` keeps them."""
         pieces = [self.pieces(w) for w in words]
-        if len(self.known) > 500_000 or len(self.apart) > 2_000_000:
-            self.known.clear()
+        if len(self.apart) > 500_000:
             self.apart.clear()
-        self.walk({p for own in pieces for p in own if isinstance(p, str) and p not in self.known})
-        return [[i for p in own for i in ([p] if isinstance(p, int) else self.known[p])] for own in pieces]
+        found = self.walk({p for own in pieces for p in own if isinstance(p, str)})
+        return [[i for p in own for i in ([p] if isinstance(p, int) else found[p])] for own in pieces]
 
 
 def worker_encoder(path: str) -> tuple[TrieEncoder, WordMemo]:
@@ -154,21 +162,34 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
             ids, sizes = memo.texts(batch.column("text").to_pylist())
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(ids.view(np.int32)))], names=["id", "ids"])
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
     return rows.mapInArrow(run, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
+def row_runs(batches: Iterable[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose lists hold about ``most`` items together, one row at least."""
+    for batch in batches:
+        if batch.num_rows:
+            block = np.cumsum(batch.column(column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)) // most
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
+            yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Adds ``decoded``: the tokens of ``ids`` joined by spaces, as for a tokenizer file without a decoder."""
+    """Adds ``decoded``: the tokens of ``ids`` joined by spaces, as for a tokenizer file without a decoder.
+
+    Null ids decode to an empty text.  Rows that repeat an id each get a text.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(worker_encoder(tokenizer)[0].names, object)
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                column = part.column("ids").fill_null([]) if part.column("ids").null_count else part.column("ids")
-                words = names[column.flatten().to_numpy(zero_copy_only=False)]
-                ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
-                texts = [" ".join(words[a:b]) for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+        held = kept_by_worker("token_names")
+        if tokenizer not in held:
+            held[tokenizer] = np.array(token_names(tokenizer), object)
+        names = held[tokenizer]
+        for part in row_runs(batches, "ids", 200_000):
+            column = part.column("ids").fill_null([]) if part.column("ids").null_count else part.column("ids")
+            words = names[column.flatten().to_numpy(zero_copy_only=False)]
+            ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
+            texts = [" ".join(words[a:b]) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", StringType())]))
