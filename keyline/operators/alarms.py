@@ -3,12 +3,10 @@
 * ``jump_alarm``: a value differs from the previous one of its key by at
   least a threshold.
 * ``sustained_rise``: a rise arms a deadline ``duration`` later, a cancelling
-  row clears it, and a deadline that survives fires.  The recurrence (a fired
-  deadline lets the next rise re-arm) is not expressible as a fixed window
-  frame, so rows are cut into *runs* between cancelling rows; a run is folded
-  with a higher-order ``aggregate`` over its rise times.  Runs are found with
-  the segmented ordered scan, so a busy key never lands in one task; only a
-  single uninterrupted run is folded in one place.
+  row clears it, and a deadline that survives fires.  A fired deadline lets the
+  next rise re-arm, so each depends on those before it; ``deadlines`` replays
+  that chain segment by segment, and neither a busy key nor one that never
+  falls lands in one task.
 * ``delayed_events``: each row sets a timer; equal timers of a key fire once.
 """
 
@@ -23,7 +21,8 @@ from keyline.functions.time import parse_duration_ms
 from keyline.session import checkpoint_root
 from keyline.operators.parsing import arrival_order_cols
 from keyline.operators.rolling import arrival_segment
-from keyline.operators.scan import Lookback, RunningSum, ordered_scan
+from keyline.operators.deadlines import replay_deadlines
+from keyline.operators.scan import Lookback, ordered_scan
 
 
 def jump_alarm(readings: DataFrame, threshold: float = 10.0,
@@ -43,75 +42,40 @@ def jump_alarm(readings: DataFrame, threshold: float = 10.0,
             .select("partition", "offset", "sensor_id", prev.alias("prev_value"), "value"))
 
 
-def _rise_fold(times: Column, cancel_at: Column, duration_us: int) -> Column:
-    """Alarm times (µs) of one run of rises, given the run's ending cancel time.
-
-    State is the pending deadline.  A rise after the deadline means the
-    deadline fired first (a row at exactly the deadline is handled before
-    it), after which that rise arms a new one.  At the end of the run a
-    pending deadline fires if it falls before the cancelling row.
-    """
-    start = F.struct(F.lit(None).cast("bigint").alias("d"),
-                     F.array().cast("array<bigint>").alias("alarms"))
-
-    def step(acc, t):
-        fired = acc["d"].isNotNull() & (t > acc["d"])
-        new_d = F.when(acc["d"].isNull() | fired, t + F.lit(duration_us)).otherwise(acc["d"])
-        alarms = F.when(fired, F.array_append(acc["alarms"], acc["d"])).otherwise(acc["alarms"])
-        return F.struct(new_d.alias("d"), alarms.alias("alarms"))
-
-    def finish(acc):
-        last = acc["d"].isNotNull() & (cancel_at.isNull() | (acc["d"] < cancel_at))
-        return F.when(last, F.array_append(acc["alarms"], acc["d"])).otherwise(acc["alarms"])
-
-    return F.aggregate(times, start, step, finish)
-
-
-def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
-                   segment: Column, duration: str | int = "10 seconds",
-                   cancel_on_equal: bool = True, drop_copies: Sequence[str] = ()) -> DataFrame:
-    """Alarm times per key for values that keep rising for ``duration``.
+def rising_deadlines(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
+                     segment: Column, duration: str | int = "10 seconds", cancel_on_equal: bool = True,
+                     drop_copies: Sequence[str] = (), pending: DataFrame | None = None) -> DataFrame:
+    """Deadlines (key, deadline in microseconds, fired) of values that keep rising for ``duration``.
 
     With ``cancel_on_equal`` an equal value, or NaN on either side, cancels a
     pending deadline; without it only a strict fall cancels and NaN neither
-    arms nor cancels.  ``time_col`` must not decrease along ``order``.
-    Pending deadlines fire at the end of input.
+    arms nor cancels.  ``time_col`` must not decrease along ``order``.  ``pending`` (key, deadline)
+    continues earlier rows; the last of these must then be among the rows of ``df``, to compare with.
     """
-    duration_us = parse_duration_ms(duration) * 1000
-    base = df.select(key, "value", F.unix_micros(time_col).alias("_t"), *order, *drop_copies)
-    with_prev = ordered_scan(base, [key], order, segment,
+    base = df.select(F.col(key).alias("key"), "value", F.unix_micros(time_col).alias("t"), *order, *drop_copies)
+    with_prev = ordered_scan(base, ["key"], order, segment,
                              lookbacks=[Lookback("_prev", F.col("value"), 1)], drop_copies=drop_copies,
                              keep_segment=True)
     prev = F.get(F.col("_prev"), 0)
     both = prev.isNotNull() & ~F.isnan(prev) & ~F.isnan("value")
     rise = both & (F.col("value") > prev)
-    if cancel_on_equal:
-        cancel = prev.isNotNull() & ~rise
-    else:
-        cancel = both & (F.col("value") < prev)
-    # A key's first row opens its first run; each cancelling row opens the next.
-    boundary = prev.isNull() | cancel
-    flagged = with_prev.select(key, "_seg", "_t", *order, rise.alias("_rise"), cancel.alias("_cancel"),
-                               boundary.cast("int").alias("_b"))
-    # The run numbering below reads these flags from several branches; writing
-    # them once to the checkpoint folder computes the parse and the first scan
-    # once and cuts the lineage a lost executor would otherwise replay.
+    cancel = prev.isNotNull() & ~rise if cancel_on_equal else both & (F.col("value") < prev)
+    # The replay reads these events twice; writing them once to the checkpoint folder
+    # runs the parse and the scan once and cuts the lineage a lost executor would otherwise replay.
     checkpoint_root(df.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
-    # Same keys and segments as the first scan, so its partitioning is reused.
-    runs = ordered_scan(flagged, [key], order, F.col("_seg"), sums=[RunningSum("_run", F.col("_b"))])
-
-    # One aggregate per run: its rise times and the time of its first row, which is
-    # the row that cancelled the run before it.  Both sides of the join below
-    # come from this one aggregate, so the scans above run once.
-    per_run = runs.groupBy(key, "_run").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_rise"), F.struct(*order, F.col("_t"))))).alias("_items"),
-        F.min(F.when(F.col("_b") == 1, F.col("_t"))).alias("_start"))
-    ends = per_run.select(key, (F.col("_run") - 1).alias("_run"), F.col("_start").alias("_cancel_at"))
-    folded = (per_run.filter(F.size("_items") > 0).join(ends, on=[key, "_run"], how="left")
-              .select(key, F.explode(_rise_fold(F.transform("_items", lambda x: x["_t"]),
-                                                F.col("_cancel_at"), duration_us)).alias("_alarm")))
-    return folded.select(key, F.timestamp_micros("_alarm").alias("alarm_time"))
+    events = with_prev.where(rise | cancel).select("key", F.col("_seg").alias("seg"), "t", cancel.alias("cancel"), *order).checkpoint()
+    return replay_deadlines(events, order, parse_duration_ms(duration) * 1000, pending)
+
+
+def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
+                   segment: Column, duration: str | int = "10 seconds",
+                   cancel_on_equal: bool = True, drop_copies: Sequence[str] = ()) -> DataFrame:
+    """Alarm times per key for values that keep rising for ``duration``; see ``rising_deadlines``.
+
+    Pending deadlines fire at the end of input.
+    """
+    found = rising_deadlines(df, key, order, time_col, segment, duration, cancel_on_equal, drop_copies)
+    return found.select(F.col("key").alias(key), F.timestamp_micros("deadline").alias("alarm_time"))
 
 
 def rise_alarm(readings: DataFrame, duration: str | int = "10 seconds",
