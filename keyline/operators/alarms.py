@@ -8,16 +8,18 @@
   that chain segment by segment, and neither a busy key nor one that never
   falls lands in one task.
 * ``delayed_events``: each row sets a timer; equal timers of a key fire once.
+* ``gap_alarm``: each row restarts its key's timer, which fires when the key
+  stays silent for longer than a timeout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.functions.time import parse_duration_ms
+from keyline.functions.time import floor_to, parse_duration_ms
 from keyline.session import checkpoint_root
 from keyline.operators.parsing import arrival_order_cols
 from keyline.operators.rolling import arrival_segment
@@ -87,10 +89,11 @@ def rise_alarm(readings: DataFrame, duration: str | int = "10 seconds",
 
 def tag_rise_alarm(samples: DataFrame, segment: Column, duration: str | int = "10 seconds") -> DataFrame:
     """Tag alarm: values that do not fall for ``duration`` of receive time, naming the tag."""
-    alarms = sustained_rise(samples, "name", [F.col("recv_id")], "received_at", segment,
-                            duration, cancel_on_equal=False)
-    return alarms.select("name", "alarm_time",
-                         F.concat(F.lit("tag: ["), F.col("name"), F.lit("] trigger...")).alias("message"))
+    return tag_messages(sustained_rise(samples, "name", [F.col("recv_id")], "received_at", segment, duration, cancel_on_equal=False))
+
+
+def tag_messages(raised: DataFrame) -> DataFrame:
+    return raised.select("name", "alarm_time", F.concat(F.lit("tag: ["), F.col("name"), F.lit("] trigger...")).alias("message"))
 
 
 def delayed_events(readings: DataFrame, after: str | int = "5 seconds") -> DataFrame:
@@ -99,3 +102,36 @@ def delayed_events(readings: DataFrame, after: str | int = "5 seconds") -> DataF
     return (readings.select("sensor_id",
                             F.timestamp_micros(F.unix_micros("arrival_ts") + F.lit(after_us)).alias("fire_time"))
             .distinct())
+
+
+def reporting_spans(readings: DataFrame, timeout_us: int, seen: DataFrame | None = None) -> DataFrame:
+    """Per sensor and stretch of ``timeout_us``: its first arrival, and the last with whether the silence after it was already reported.
+
+    Within a stretch no silence can be too long, so these few rows hold all that matters, and a busy sensor shrinks to them before
+    any shuffle.  ``seen`` (sensor_id, at, alarmed) continues earlier readings.
+    """
+    rows = readings.select("sensor_id", F.unix_micros("arrival_ts").alias("at"), F.lit(False).alias("alarmed"))
+    rows = rows if seen is None else rows.union(seen)
+    return rows.groupBy("sensor_id", floor_to(F.col("at"), timeout_us).alias("stretch")).agg(
+        F.min("at").alias("first"), F.max(F.struct("at", "alarmed")).alias("last"))
+
+
+def silences(spans: DataFrame, timeout_us: int) -> DataFrame:
+    """What follows each span: the sensor's next one, or the newest arrival of any sensor after its ``final`` span."""
+    now = spans.agg(F.max("last.at")).first()[0]
+    following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("stretch"))
+    rows = spans.select("sensor_id", "last.at", "last.alarmed", following.alias("until"))
+    return rows.select("sensor_id", "at", "alarmed", F.col("until").isNull().alias("final"),
+                       (F.coalesce("until", F.lit(now).cast("long")) - F.col("at") > timeout_us).alias("too_long"))
+
+
+def silence_alarms(found: DataFrame, timeout_us: int) -> DataFrame:
+    """One row per silence that is too long and not yet reported."""
+    return found.where("too_long and not alarmed").select("sensor_id", F.timestamp_micros("at").alias("last_seen"),
+                                                          F.timestamp_micros(F.col("at") + timeout_us).alias("alarm_time"))
+
+
+def gap_alarm(readings: DataFrame, timeout: str | int = "6 hours") -> DataFrame:
+    """Sensors that stopped reporting for longer than ``timeout``: one row per silence, however long.  Copies change nothing."""
+    length = parse_duration_ms(timeout) * 1000
+    return silence_alarms(silences(reporting_spans(readings, length), length), length)
