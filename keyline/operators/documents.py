@@ -10,10 +10,15 @@ snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from keyline.operators.scan import Lookback, RunningSum, numeric_segment, ordered_scan
+from keyline.session import checkpoint_root
+
 SNAPSHOT_SCHEMA = "doc_id string, body string, indexed_at timestamp"
 
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -98,6 +103,25 @@ def apply_writes(docs: DataFrame, updates: DataFrame) -> DataFrame:
         origin.alias("origin"))
 
 
+def change_history(docs: DataFrame, updates: DataFrame, segments: Sequence[int]) -> DataFrame:
+    """Every version of every document, with the time span in which it was current.
+
+    A document's exported row comes first, then its applying updates by (sent_at, update_id); a write that repeats the body before it, such as a retry,
+    makes no version.  ``segments`` cuts ``sent_at`` (microseconds), so a document that takes a large share of all updates is spread over tasks.
+    """
+    applying = updates.where(is_json_object(F.col("body")))
+    writes = docs.select("doc_id", F.lit(None).cast("bigint").alias("update_id"), "body", F.col("indexed_at").alias("valid_from"), F.lit(None).cast("bigint").alias("at")).union(
+        applying.select("doc_id", "update_id", "body", "sent_at", F.unix_micros("sent_at")))
+    order = [F.col("at"), F.col("update_id")]  # the export has neither and sorts first
+    compared = ordered_scan(writes, ["doc_id"], order, numeric_segment(F.col("at"), segments), lookbacks=[Lookback("_before", F.col("body"), 1)], keep_segment=True)
+    changed = compared.where(~F.get("_before", 0).eqNullSafe(F.col("body"))).drop("_before")
+    checkpoint_root(docs.sparkSession)
+    versions = ordered_scan(changed, ["doc_id"], order, F.col("_seg"), sums=[RunningSum("version", F.lit(1))]).select(
+        "doc_id", F.col("version").cast("int").alias("version"), "update_id", "body", "valid_from").checkpoint()
+    following = versions.select("doc_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["doc_id", "version"], "left")
+
+
 def lookup(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per request: whether the exact id exists and its body.
 

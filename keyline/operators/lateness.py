@@ -19,11 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.functions.time import LONG_MAX, floor_to, ms_to_timestamp, parse_duration_ms, plus_ms, utc_hour_start
+from keyline.functions.time import LONG_MAX, floor_to, ms_to_timestamp, parse_duration_ms, plus_ms, utc_day, utc_hour_start
 from keyline.session import checkpoint_root
 from keyline.operators.parsing import READING_COLUMNS, arrival_order_cols
 from keyline.operators.rolling import arrival_segment
-from keyline.operators.scan import RunningExtreme, RunningSum, ordered_scan
+from keyline.operators.scan import RunningExtreme, RunningSum, numeric_segment, ordered_scan, segment_bounds
 
 
 def with_max_seen(df: DataFrame, order: Sequence[Column], segment: Column,
@@ -155,3 +155,23 @@ def late_data_report(classified: DataFrame) -> DataFrame:
             .agg(F.count(F.when(F.col("class") == "on_time", 1)).alias("on_time"),
                  F.count(F.when(F.col("class") == "allowed", 1)).alias("allowed"),
                  F.count(F.when(F.col("class") == "late", 1)).alias("late")))
+
+
+def disorder_report(readings: DataFrame, delay: str | int = "2 seconds", segments: int | Sequence[int] | None = None) -> DataFrame:
+    """Per UTC day of arrival: how far readings lag behind the newest event time seen before them, with exact percentiles.
+
+    Readings shrink to counts of each day's distinct lags.  Running sums over these, again by segments, show which lag
+    half, 90 and 99 percent of the day's readings do not exceed; so no day is ever sorted in one place.
+    """
+    seen = with_max_seen(readings.select("event_ms", *arrival_order_cols()), arrival_order_cols(), arrival_segment(readings, segments))
+    ahead = F.coalesce(F.col("max_seen_ms"), F.col("event_ms"))
+    lag = F.when(ahead > F.col("event_ms"), F.coalesce(F.try_subtract(ahead, F.col("event_ms")), F.lit(LONG_MAX))).otherwise(0)
+    checkpoint_root(readings.sparkSession)
+    counts = seen.groupBy(utc_day(F.col("arrival_ts")).alias("day"), lag.alias("lag")).agg(F.count("*").alias("n")).checkpoint()
+    days = counts.groupBy("day").agg(F.sum("n").alias("total"), F.sum(F.when(F.col("lag") > parse_duration_ms(delay), F.col("n")).otherwise(0)).alias("beyond_delay"),
+                                     F.max("lag").cast("double").alias("max_ms"))
+    running = ordered_scan(counts, ["day"], [F.col("lag")], numeric_segment(F.col("lag"), segment_bounds(counts, F.col("lag"))),
+                           sums=[RunningSum("up_to", F.col("n"))]).join(days, "day")
+    share = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("lag"))).cast("double").alias(f"p{percent}_ms")
+    return running.groupBy("day").agg(F.first("total").alias("n"), F.first("beyond_delay").alias("beyond_delay"), *map(share, (50, 90, 99)),
+                                      F.first("max_ms").alias("max_ms"))

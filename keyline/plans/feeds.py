@@ -130,6 +130,17 @@ def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
     return logs.log_level_counts(_events(spark, base))
 
 
+def exception_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Exceptions in the logs by type and place of origin."""
+    return logs.exception_groups(logs.exceptions(read_table(spark, base, "app_log_lines")))
+
+
+def request_traces(spark: SparkSession, base: str) -> DataFrame:
+    """Each logged request with the errors and the first exception of its thread until the next request."""
+    lines = read_table(spark, base, "app_log_lines")
+    return logs.request_traces(lines, logs.exceptions(lines))
+
+
 # --- student documents ------------------------------------------------------------
 
 
@@ -153,6 +164,12 @@ def student_index_upsert(spark: SparkSession, base: str, out_dir: str | None = N
                                     f"{out_dir}/snapshot", f"{out_dir}/rejects")
 
 
+def student_index_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every student document with its time span."""
+    updates = read_table(spark, base, "student_updates")
+    return documents.change_history(read_table(spark, base, "student_docs"), updates, segment_bounds(updates, F.unix_micros("sent_at")))
+
+
 def student_lookup(spark: SparkSession, base: str) -> DataFrame:
     return documents.lookup(read_table(spark, base, "doc_requests"), read_table(spark, base, "student_docs"))
 

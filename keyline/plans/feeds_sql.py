@@ -172,6 +172,42 @@ LOG_LEVEL_COUNTS = LOGS + """
 SELECT date_trunc('hour', ts) AS hour_start, level, logger, count(*) AS n, count(stack) AS with_stack
 FROM events GROUP BY 1, 2, 3"""
 
+EXCEPTIONS = LOGS + r""",
+stack_lines AS (
+  SELECT path, line_no, ts, generate_subscripts(string_split(stack, chr(10)), 1) AS k, unnest(string_split(stack, chr(10))) AS text
+  FROM events WHERE stack IS NOT NULL
+),
+named AS (
+  SELECT *, nullif(regexp_extract(text, '^(([A-Za-z0-9_$]+\.)+[A-Za-z0-9_$]*(Exception|Error))(:|$)', 1), '') AS exception FROM stack_lines
+),
+thrown AS (
+  SELECT path, line_no, ts, k, exception,
+         coalesce(lead(k) OVER (PARTITION BY path, line_no ORDER BY k), 1000000000) AS until
+  FROM named WHERE exception IS NOT NULL
+),
+exceptions AS (
+  SELECT t.path, t.line_no, t.ts, t.k, t.exception, (
+    SELECT arg_min(struct_pack(f := CASE WHEN contains(n.text, '(') THEN split_part(substr(n.text, 5), '(', 1) END), n.k)
+    FROM named n WHERE n.path = t.path AND n.line_no = t.line_no AND n.k > t.k AND n.k < t.until AND starts_with(n.text, chr(9) || 'at ')).f AS frame
+  FROM thrown t
+)"""
+
+EXCEPTION_GROUPS = EXCEPTIONS + """
+SELECT exception, frame, count(*) AS n, count(DISTINCT path) AS files, min(ts) AS first_ts, max(ts) AS last_ts
+FROM exceptions GROUP BY exception, frame"""
+
+REQUEST_TRACES = EXCEPTIONS + """,
+covered AS (
+  SELECT *, max(CASE WHEN user_agent IS NOT NULL THEN line_no END) OVER (PARTITION BY path, thread ORDER BY line_no) AS request FROM events
+),
+named_events AS (
+  SELECT c.*, (SELECT arg_min(x.exception, x.k) FROM exceptions x WHERE x.path = c.path AND x.line_no = c.line_no) AS exception FROM covered c
+)
+SELECT path, request AS line_no, arg_min(ts, line_no) AS ts, thread, arg_min(user_agent, line_no) AS user_agent, count(*) AS n,
+       count(*) FILTER (WHERE level = 'ERROR') AS errors, min(line_no) FILTER (WHERE level = 'ERROR') AS first_error,
+       arg_min(exception, line_no) FILTER (WHERE exception IS NOT NULL) AS exception
+FROM named_events WHERE request IS NOT NULL GROUP BY path, thread, request"""
+
 STUDENT_DOCS_QUALITY = """
 WITH d AS (
   SELECT doc_id, body, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS obj FROM student_docs
@@ -210,6 +246,18 @@ upserted AS (
 STUDENT_INDEX_UPSERT = UPSERT + """
 SELECT doc_id, body, indexed_at, origin FROM upserted"""
 
+STUDENT_INDEX_HISTORY = UPSERT + """,
+writes AS (
+  SELECT doc_id, NULL AS update_id, body, indexed_at AS dated, 0 AS later FROM student_docs
+  UNION ALL SELECT doc_id, update_id, body, sent_at, 1 FROM valid
+),
+changed AS (
+  SELECT *, lag(body) OVER (PARTITION BY doc_id ORDER BY later, dated, update_id) AS before FROM writes
+)
+SELECT doc_id, (row_number() OVER w)::INTEGER AS version, update_id, body, dated AS valid_from, lead(dated) OVER w AS valid_to
+FROM changed WHERE before IS DISTINCT FROM body
+WINDOW w AS (PARTITION BY doc_id ORDER BY later, dated, update_id)"""
+
 STUDENT_LOOKUP = """
 SELECT r.request_id, r.doc_id, d.doc_id IS NOT NULL AS found, d.body
 FROM doc_requests r LEFT JOIN student_docs d ON d.doc_id = r.doc_id"""

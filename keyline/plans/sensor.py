@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.time import utc_day_of_ms, utc_hour_of_ms, utc_hour_start
-from keyline.operators import alarms, lateness, parsing, rolling, routing, windows
+from keyline.operators import alarms, episodes, lateness, parsing, rolling, routing, windows
 from keyline.operators import partitioning as placement
 from keyline.operators.routing import THRESHOLD
 from keyline.sinks import payloads, writers
@@ -341,3 +341,25 @@ def partition_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, keys and hottest sensor per task after keying readings by sensor id."""
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return placement.partition_profile(sensor_feed_ingest(spark, base), "sensor_id", n)
+
+
+# --- reports on whole feeds ---------------------------------------------------
+
+def gap_alarm(spark: SparkSession, base: str) -> DataFrame:
+    """Sensors that stopped reporting for over six hours."""
+    return alarms.gap_alarm(_readings_with_copies(spark, base), "6 hours")
+
+
+def high_temp_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken runs of high readings per sensor, in measured order.
+
+    Event time follows arrival but for late readings, so the arrival bounds, in milliseconds, also cut event time evenly.
+    """
+    readings, bounds = _readings(spark, base)
+    return episodes.high_episodes(readings, sorted({b // 1000 for b in bounds}))
+
+
+def event_disorder_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, how far readings lag behind the newest event time, to choose the watermark's delay."""
+    readings, bounds = _readings(spark, base)
+    return lateness.disorder_report(readings, "2 seconds", bounds)

@@ -305,3 +305,34 @@ FROM readings"""
 
 PARTITION_BY_KEY = READINGS + """
 SELECT "partition", "offset", sensor_id, event_ms, value FROM readings"""
+
+GAP_ALARM = READINGS + """,
+next AS (
+  SELECT sensor_id, arrival_us, coalesce(lead(arrival_us) OVER (PARTITION BY sensor_id ORDER BY arrival_us), max(arrival_us) OVER ()) AS until
+  FROM (SELECT DISTINCT sensor_id, arrival_us FROM readings)
+)
+SELECT sensor_id, make_timestamp(arrival_us) AS last_seen, make_timestamp(arrival_us + 21600000000) AS alarm_time
+FROM next WHERE until - arrival_us > 21600000000"""
+
+HIGH_TEMP_EPISODES = READINGS + """,
+measured AS (
+  SELECT *, value > 36.5 AND NOT isnan(value) AS high,
+         row_number() OVER w AS place, lead(event_ms) OVER w AS next_ms
+  FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY event_ms, arrival_ts, "partition", "offset")
+),
+runs AS (
+  SELECT *, place - row_number() OVER (PARTITION BY sensor_id ORDER BY place) AS run FROM measured WHERE high
+)
+SELECT arg_min("partition", place) AS "partition", arg_min("offset", place) AS "offset", sensor_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms,
+       count(*) AS n, max(value) AS peak, max_by(struct_pack(x := next_ms), place).x AS cleared_ms
+FROM runs GROUP BY sensor_id, run"""
+
+EVENT_DISORDER_REPORT = READINGS + """,
+seen AS (
+  SELECT arrival_ts::TIMESTAMP::DATE AS day, greatest(0, coalesce(max(event_ms) OVER (
+    ORDER BY arrival_ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - event_ms, 0)) AS lag
+  FROM readings
+)
+SELECT day, count(*) AS n, count(*) FILTER (WHERE lag > 2000) AS beyond_delay, quantile_disc(lag, 0.5)::DOUBLE AS p50_ms,
+       quantile_disc(lag, 0.9)::DOUBLE AS p90_ms, quantile_disc(lag, 0.99)::DOUBLE AS p99_ms, max(lag)::DOUBLE AS max_ms
+FROM seen GROUP BY day"""
