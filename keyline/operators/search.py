@@ -49,14 +49,16 @@ def bm25_search(docs: DataFrame, id_col: str, text_col: str, query: str, k: int
                for i, q in enumerate(terms)]
     per_doc = tok.select("doc_id", F.size("tok").alias("dl"), *tf_cols).filter(F.col("dl") > 0)
 
-    stats = per_doc.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"),
-                        *[F.count(F.when(F.col(f"tf{i}") > 0, 1)).alias(f"df{i}")
-                          for i in range(len(terms))])
-    n_docs = stats.select("n_docs").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    stats = per_doc.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+    return ranked(per_doc, terms, stats.select("n_docs").scalar(), stats.select("avgdl").scalar(), k)
+
+
+def ranked(per_doc: DataFrame, terms: list[str], n_docs: Column, avgdl: Column, k: int) -> DataFrame:
+    """The ``k`` best of documents with their length ``dl`` and a count ``tf<i>`` of each term, in a corpus of ``n_docs`` of mean length ``avgdl``."""
+    held = per_doc.agg(*[F.count(F.when(F.col(f"tf{i}") > 0, 1)).alias(f"df{i}") for i in range(len(terms))])
     score = F.lit(0.0)
     for i in range(len(terms)):
-        df_i = stats.select(f"df{i}").scalar()
+        df_i = held.select(f"df{i}").scalar()
         idf = F.log(F.lit(1.0) + (n_docs - df_i + F.lit(0.5)) / (df_i + F.lit(0.5)))
         tf = F.col(f"tf{i}")
         norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avgdl)

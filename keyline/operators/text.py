@@ -32,11 +32,18 @@ def line_segment(lines_per_segment: int = 10_000) -> Column:
     return F.struct(F.col("path"), F.floor(F.col("line_no") / F.lit(lines_per_segment)).alias("block"))
 
 
-def running_word_count(words: DataFrame, lines_per_segment: int = 10_000) -> DataFrame:
-    """The k-th occurrence of a word, in (path, line_no, pos) order, emits k."""
-    out = ordered_scan(words, ["word"], [F.col("path"), F.col("line_no"), F.col("pos")],
-                       line_segment(lines_per_segment), sums=[RunningSum("n", F.lit(1))])
-    return out.select("path", "line_no", "pos", "word", "n")
+def running_word_count(words: DataFrame, lines_per_segment: int = 10_000, counted: DataFrame | None = None) -> DataFrame:
+    """The k-th occurrence of a word, in (path, line_no, pos) order, emits k.
+
+    ``counted`` (word, n) continues earlier lines: each of its rows goes before the word's first line and weighs as much as
+    all that it stands for, so no word is joined with its count.
+    """
+    rows = words.select("path", "line_no", "pos", "word", F.lit(1).cast("long").alias("_weight"))
+    if counted is not None:
+        rows = rows.union(counted.select(F.lit(""), F.lit(-1).cast("long"), F.lit(-1), "word", "n"))
+    out = ordered_scan(rows, ["word"], [F.col("path"), F.col("line_no"), F.col("pos")],
+                       line_segment(lines_per_segment), sums=[RunningSum("n", F.col("_weight"))])
+    return out.where("pos >= 0").select("path", "line_no", "pos", "word", "n")
 
 
 def approx_top_words(words: DataFrame, k: int = 100) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import alarms, documents, lateness, logs, parsing, search, tags, text
+from keyline.operators.search_index import SearchIndex
 from keyline.operators.scan import numeric_segment, segment_bounds, time_segment
 from keyline.session import scratch_path
 from keyline.sources.tables import read_table, table_path
@@ -180,3 +181,22 @@ def match_search(spark: SparkSession, base: str) -> DataFrame:
 
 def search_after_upsert(spark: SparkSession, base: str) -> DataFrame:
     return search.address_search(student_index_upsert(spark, base), "mill lane", 10)
+
+
+def _updated_index(spark: SparkSession, base: str) -> SearchIndex:
+    """A new index of the student addresses, with the pending writes applied."""
+    index = SearchIndex(spark, scratch_path(spark, "search-index"))
+    addresses = lambda docs: docs.select("doc_id", search.string_field(F.col("body"), "address").alias("text"))
+    index.add(addresses(read_table(spark, base, "student_docs")), 0)
+    index.add(addresses(documents.latest_writes(read_table(spark, base, "student_updates"))), 1)
+    return index
+
+
+def student_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """The stored full-text index of student addresses after the pending writes."""
+    return _updated_index(spark, base).entries()
+
+
+def indexed_address_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best addresses for a query, from the stored index alone."""
+    return _updated_index(spark, base).search("mill lane", 10)

@@ -294,3 +294,12 @@ FROM scored WHERE score > 0 ORDER BY round(score, 6) DESC, doc_id LIMIT 10"""
 MATCH_SEARCH = "WITH src AS (SELECT doc_id, body FROM student_docs)" + _bm25("src")
 
 SEARCH_AFTER_UPSERT = UPSERT + _bm25("upserted")
+
+STUDENT_SEARCH_INDEX = UPSERT + r""",
+docs AS (
+  SELECT doc_id, list_transform(regexp_extract_all(json_extract_string(body, '$.address'), '[\pL\pN]+'), lambda x: lower(x)) AS tok
+  FROM upserted
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.address') = 'VARCHAR' ELSE false END
+)
+SELECT term, doc_id, count(*) AS tf, any_value(doc_len) AS doc_len
+FROM (SELECT doc_id, len(tok) AS doc_len, unnest(tok) AS term FROM docs) GROUP BY term, doc_id"""

@@ -1,6 +1,6 @@
-"""Monitoring streams: tag alarms with a status table, and sensors that fall silent.
+"""Streams with state and outputs in tables: tag alarms with a status table, sensors that fall silent, running word counts.
 
-Both are steps for ``keyline.streaming.ledger``.
+All are steps for ``keyline.streaming.ledger``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.time import parse_duration_ms
-from keyline.operators import alarms, parsing
+from keyline.operators import alarms, parsing, text
 from keyline.operators.scan import numeric_segment, segment_bounds
 from keyline.streaming.ledger import Page, Step
 
@@ -75,3 +75,15 @@ def silence_monitor(timeout: str = "6 hours") -> Step:
         page.write("alarms", alarms.silence_alarms(silences, length))
         page.hold("seen", silences.where("final").select("sensor_id", "at", (F.col("alarmed") | F.col("too_long")).alias("alarmed")))
     return step
+
+
+def word_numbers() -> Step:
+    """Numbers every occurrence of each word, from text lines in order of path and line.
+
+    Writes ``words`` (path, line_no, pos, word, n) and the counts so far.  A frequent word's occurrences within a batch are spread over tasks.
+    """
+    def step(batch: DataFrame, page: Page) -> None:
+        before = page.before("counts", "word string, n bigint")
+        words = page.write("words", text.running_word_count(text.tokenize(batch), counted=before))
+        page.hold("counts", words.select("word", "n").union(before).groupBy("word").agg(F.max("n").alias("n")))
+    return step

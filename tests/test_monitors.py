@@ -77,6 +77,15 @@ def test_silences_of_the_feed(spark):
     assert sorted(tuple(r) for r in got) == gaps(rows, 6 * 3600 * 1_000_000)
 
 
+def test_word_numbers_continue_across_restarts(spark):
+    base, root = data_dir("sf0.001"), scratch_path(spark, "words")
+    lines = read_table(spark, base, "text_lines").orderBy("path", "line_no").toPandas()
+    lines["place"] = range(len(lines))
+    feed = spark.createDataFrame(lines, "path string, line_no long, line string, place long")
+    replay(spark, feed, "place", [20, 21, 150], "text_lines", root, monitors.word_numbers(), ["path", "line_no", "line"])
+    assert sorted(spark_rows(ledger.read(spark, root, "words"))) == sorted(spark_rows(feeds.running_word_count(spark, base)))
+
+
 def test_a_failed_batch_is_replayed_from_the_state_before_it(spark):
     root, broken = scratch_path(spark, "replay"), [True]
 

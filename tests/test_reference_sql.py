@@ -19,7 +19,8 @@ FEEDS = ["counter_feed_ingest", "counter_feed_rejects", "counter_alarm", "counte
          "tag_snapshot", "tokenize", "text_word_count", "running_word_count", "log_ingest", "log_rejects",
          "log_event_export", "user_agent_counts", "log_level_counts", "student_docs_quality",
          "student_update_rejects", "student_index_upsert", "student_lookup", "match_search",
-         "search_after_upsert", "exception_groups", "request_traces", "student_index_history"]
+         "search_after_upsert", "exception_groups", "request_traces", "student_index_history",
+         "student_search_index"]
 
 CASES = ([(sensor, sensor_sql, n) for n in SENSOR] + [(feeds, feeds_sql, n) for n in FEEDS])
 
