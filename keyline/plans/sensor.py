@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.functions.time import utc_day_of_ms, utc_hour_of_ms, utc_hour_start
+from keyline.functions.time import floor_to, ms_to_timestamp, utc_day_of_ms, utc_hour_of_ms, utc_hour_start
 from keyline.operators import alarms, episodes, lateness, parsing, rolling, routing, windows
 from keyline.operators import partitioning as placement
 from keyline.operators.routing import THRESHOLD
@@ -220,13 +220,23 @@ def late_data_report(spark: SparkSession, base: str) -> DataFrame:
     return lateness.late_data_report(classified)
 
 
+def check_coverage(readings: DataFrame, revisions: DataFrame, late: DataFrame) -> None:
+    """Fail unless every reading but NaN ones is a late row or lies in a window that fired."""
+    window = ms_to_timestamp(floor_to(F.col("event_ms"), 15_000))
+    open_ones = readings.where(~F.isnan("value")).withColumn("window_start", window).join(late.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    fired = revisions.select("sensor_id", F.col("window_start").alias("_start")).distinct()
+    lost = open_ones.join(fired, (open_ones["sensor_id"] == fired["sensor_id"]) & open_ones["window_start"].eqNullSafe(fired["_start"]), "left_anti").count()
+    if lost:
+        raise AssertionError(f"the late-data job dropped {lost} readings")
+
+
 def late_window_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Window minima with revisions; late readings to a side output; nothing dropped.
 
     The classified readings are written once under ``out_dir`` (default: a
     fresh folder under the checkpoint root), both outputs are derived from
-    that table and written beside it, and the job checks that every valid
-    non-NaN reading is either covered by a firing or in the side output.
+    that table and written beside it, and the job compares what it wrote with
+    the parsed feed: no reading may be missing from both.
     """
     classified, bounds = _classified(spark, base)
     out_dir = out_dir or scratch_path(spark, "late-window-job")
@@ -235,12 +245,7 @@ def late_window_job(spark: SparkSession, base: str, out_dir: str | None = None)
     revisions = lateness.window_revisions(stored, bounds)
     revisions.write.mode("overwrite").parquet(f"{out_dir}/window_revisions")
     lateness.late_rows(stored).write.mode("overwrite").parquet(f"{out_dir}/late_rows")
-    check = (stored.filter(~F.isnan("value"))
-             .agg(F.count(F.lit(1)).alias("all"),
-                  F.count(F.when(F.col("class") != "late", 1)).alias("covered"),
-                  F.count(F.when(F.col("class") == "late", 1)).alias("late")).first())
-    if check["covered"] + check["late"] != check["all"]:
-        raise AssertionError(f"readings dropped by the late-data job: {check}")
+    check_coverage(_readings(spark, base)[0], spark.read.parquet(f"{out_dir}/window_revisions"), spark.read.parquet(f"{out_dir}/late_rows"))
     return spark.read.parquet(f"{out_dir}/window_revisions")
 
 

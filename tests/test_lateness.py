@@ -1,7 +1,11 @@
 """Late-data handling on a hand-checked sequence of one sensor."""
 
+import pytest
+
 from helpers import readings
 from keyline.operators import lateness
+from keyline.plans import sensor
+from oracle import data_dir
 
 # (time in ms, value) in arrival order, 15 s windows, 2 s delay, 60 s lateness.
 SEQUENCE = [(1000, 30), (14999, 28), (16999, 35), (5000, 27), (17000, 36), (6000, 26), (76999, 40),
@@ -39,3 +43,13 @@ def test_watermark_never_decreases(spark):
     assert marks[0] is None
     assert all(a <= b for a, b in zip(marks[1:], marks[2:]))
     assert marks[1] == 1000 - 2001
+
+
+def test_the_late_data_job_notices_lost_readings(spark, scratch):
+    base = data_dir("sf0.001")
+    sensor.late_window_job(spark, base, scratch)
+    readings, fired, late = sensor.sensor_feed_ingest(spark, base), spark.read.parquet(f"{scratch}/window_revisions"), spark.read.parquet(f"{scratch}/late_rows")
+    sensor.check_coverage(readings, fired, late)
+    for fired, late in ((fired.where("window_start > '2026-03-03'"), late), (fired, late.limit(3))):
+        with pytest.raises(AssertionError, match="dropped"):
+            sensor.check_coverage(readings, fired, late)

@@ -53,7 +53,7 @@ def test_timers_of_lagging_partitions_fire(spark, tmp_path, scratch):
         return spark.read.parquet(f"{scratch}/{name}")
 
     def times(df, column):
-        return {tuple(r) for r in df.where(F.col(column) < F.lit(newest)).select("sensor_id", F.unix_millis(column)).collect()}
+        return {tuple(r) for r in df.where(F.col(column) < F.lit(newest)).select("sensor_id", F.unix_micros(column)).collect()}
 
     got = times(fired(jobs.delayed_events_stream, "timers"), "fire_time")
     assert got == times(alarms.delayed_events(readings), "fire_time")
