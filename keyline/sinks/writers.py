@@ -74,17 +74,24 @@ def write_documents_bulk(payload: DataFrame, client_factory: Callable[[], Any],
     payload.foreachPartition(send)
 
 
+def upsert_statement(table: str, columns: list[str], keys: list[str], dialect: str = "standard") -> str:
+    """An insert that updates the row of equal keys: ``standard`` for PostgreSQL and SQLite, ``mysql`` for MySQL and MariaDB."""
+    others = [c for c in columns if c not in keys] or keys
+    insert = f"INSERT INTO {table} ({', '.join(columns)}) VALUES "
+    if dialect == "mysql":
+        return insert + f"({', '.join('%s' for _ in columns)}) ON DUPLICATE KEY UPDATE {', '.join(f'{c} = VALUES({c})' for c in others)}"
+    return insert + f"({', '.join('?' for _ in columns)}) ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {', '.join(f'{c} = excluded.{c}' for c in others)}"
+
+
 def upsert_rows(payload: DataFrame, connect: Callable[[], Any], table: str, keys: list[str],
-                batch: int = 1000) -> None:
+                batch: int = 1000, dialect: str = "standard") -> None:
     """Insert or update rows of a relational table by ``keys`` (DB-API connection per partition).
 
-    Uses ``INSERT … ON CONFLICT (keys) DO UPDATE``; the payload holds one row
-    per key, so the statement is idempotent and a replayed batch changes nothing.
+    The payload holds one row per key, so the statement of ``upsert_statement`` is
+    idempotent and a replayed batch changes nothing.
     """
     cols = payload.columns
-    updates = ", ".join(f"{c} = excluded.{c}" for c in cols if c not in keys)
-    sql = (f"INSERT INTO {table} ({', '.join(cols)}) VALUES ({', '.join('?' for _ in cols)}) "
-           f"ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {updates}")
+    sql = upsert_statement(table, cols, keys, dialect)
 
     def send(rows: Iterable) -> None:
         conn = connect()
@@ -119,15 +126,17 @@ def write_json_lines(payload: DataFrame, path: str, column: str = "body") -> Non
     payload.select(payload[column].alias("value")).write.mode("overwrite").text(path)
 
 
-def print_rows(df: DataFrame, label: str | None = None, n: int = 20) -> None:
+def print_rows(df: DataFrame, label: str | None = None, n: int | None = None) -> None:
     """Print rows for inspection behind an optional label (console sink on streams).
 
-    On a batch table this shows the first ``n`` rows; on a stream it starts
-    a console query and returns it.
+    On a batch table this prints every row, or the first ``n``, one partition at a time, so the
+    driver never holds the table; on a stream it starts a console query and returns it.
     """
     from pyspark.sql import functions as F
-    shown = df.select(F.concat(F.lit(f"{label}> "), F.to_json(F.struct(*df.columns))).alias("row")) if label else df
+    row = F.to_json(F.struct(*df.columns))
+    shown = df.select((F.concat(F.lit(f"{label}> "), row) if label else row).alias("row"))
     if df.isStreaming:
         return shown.writeStream.format("console").option("truncate", "false").start()
-    shown.show(n, truncate=False)
+    for r in (shown if n is None else shown.limit(n)).toLocalIterator():
+        print(r["row"])
     return None

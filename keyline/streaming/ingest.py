@@ -46,3 +46,16 @@ def counter_topic(every: int = 1000) -> Step:
         counters = page.write("counters", checked.where("reason is null").select("partition", "offset", "produced_at", "code", "n"))
         page.write("alarms", parsing.multiple_alarm(counters, every))
     return step
+
+
+def received_lines() -> Step:
+    """Lands lines from a source without positions, such as a socket, as a feed that other streams can read again.
+
+    Writes ``feed`` with the columns of the sensor topic.  Offsets rise in the order of receipt and never repeat, also across restarts; they are not contiguous.
+    """
+    def step(batch: DataFrame, page: Page) -> None:
+        first = page.before("next", "offset bigint").agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0]
+        rows = page.write("feed", batch.select((F.monotonically_increasing_id() + first).alias("offset"), F.lit(0).alias("partition"),
+                                               F.lit(None).cast("string").alias("msg_key"), "line", "arrival_ts"))
+        page.hold("next", rows.agg(F.coalesce(F.max("offset") + 1, F.lit(first)).alias("offset")))
+    return step

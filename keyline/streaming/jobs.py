@@ -27,9 +27,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_landed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
-                       single_file: bool = False) -> DataFrame:
-    """Stream a landed feed: the files of ``folder/name`` or, with ``single_file``, ``folder/name.parquet``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+                       single_file: bool = False, schema_of: str | None = None) -> DataFrame:
+    """Stream a landed feed: the files of ``folder/name`` or, with ``single_file``, ``folder/name.parquet``.
+
+    ``schema_of`` names the feed whose columns the files have, where that is not ``name``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[schema_of or name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if single_file:
@@ -53,8 +56,8 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, group: str | None
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Newline-delimited text from a socket, stamped with its arrival time.
 
-    A socket cannot replay after a failure; use a landed or Kafka source
-    where results must survive restarts.
+    A socket cannot replay after a failure.  Land its lines with ``ingest.received_lines``, which numbers them;
+    the keyed streams then read that feed and survive restarts.
     """
     return (spark.readStream.format("socket").option("host", host).option("port", port).load()
             .select(F.col("value").alias("line"), F.current_timestamp().alias("arrival_ts")))

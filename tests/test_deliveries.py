@@ -47,3 +47,39 @@ def test_topics_land_once_across_restarts(spark, scratch):
     for name, job in (("readings", sensor.sensor_feed_ingest), ("quarantine", sensor.sensor_feed_rejects), ("relay", sensor.sensor_relay)):
         assert sorted(map(str, spark_rows(ledger.read(spark, f"{scratch}/topic", name)))) == sorted(map(str, spark_rows(job(spark, base))))
     assert ledger.read(spark, f"{scratch}/topic", "skipped").agg({"n": "sum"}).first()[0] >= 1
+
+
+def test_received_lines_feed_the_keyed_streams(spark, scratch):
+    """Text files stand in for a socket, which gives the same two columns."""
+    texts = [[f"s{k % 3},{k},{k}.5" for k in range(20 * part, 20 * part + 20)] for part in range(3)]
+    for part, lines in enumerate(texts):
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").text(f"{scratch}/lines")
+        source = spark.readStream.option("maxFilesPerTrigger", "1").text(f"{scratch}/lines").select(F.col("value").alias("line"), F.current_timestamp().alias("arrival_ts"))
+        jobs.run(ledger.start(source, f"{scratch}/received", ingest.received_lines()))
+    feed = ledger.read(spark, f"{scratch}/received", "feed")
+    assert [r["line"] for r in feed.orderBy("offset").collect()] == sum(texts, []) and feed.select("offset").distinct().count() == 60
+    readings = jobs.stream_readings(jobs.read_landed_stream(spark, f"{scratch}/received", "feed", files_per_batch=1, schema_of="sensor_feed"))
+    jobs.run(jobs.append_batches(jobs.running_count_stream(readings), f"{scratch}/count", f"{scratch}/count-checkpoint"))
+    assert sorted(r["n"] for r in spark.read.parquet(f"{scratch}/count").collect()) == sorted(list(range(1, 21)) * 3)
+
+
+def test_bus_messages_have_the_columns_of_the_feed(spark):
+    """A stand-in for the connector: the reader records its options and returns one message."""
+    class Reader:
+        options = {}
+
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, key, value):
+            self.options[key] = value
+            return self
+
+        def load(self):
+            return spark.sql("select 3 as partition, 7L as offset, binary('k') as key, binary('s,1,2.5') as value, timestamp'2026-03-02' as timestamp")
+
+    class Session:
+        readStream = Reader()
+    feed = jobs.read_kafka(Session(), "host:1", "sensor", "group", {"startingOffsets": "earliest"})
+    assert Reader.options == {"format": "kafka", "kafka.bootstrap.servers": "host:1", "subscribe": "sensor", "kafka.group.id": "group", "startingOffsets": "earliest"}
+    assert [(r["partition"], r["offset"], r["sensor_id"], r["value"]) for r in jobs.stream_readings(feed).collect()] == [(3, 7, "s", 2.5)]

@@ -81,3 +81,12 @@ def test_message_text_renders_like_the_jvm(spark):
     got = sorted(r.value for r in payloads.message_payload(df).collect())
     assert got == ["Sensor(id=s, timestamp=5, value=1.0E-4)", "Sensor(id=s, timestamp=6, value=NaN)",
                    "Sensor(id=sensor_1, timestamp=1629267025569, value=35.0)"]
+
+
+def test_upserts_in_other_dialects():
+    assert writers.upsert_statement("t", ["id", "val"], ["id"], "mysql") == "INSERT INTO t (id, val) VALUES (%s, %s) ON DUPLICATE KEY UPDATE val = VALUES(val)"
+
+
+def test_every_row_is_printed(spark, capsys):
+    writers.print_rows(spark.range(50), "n")
+    assert sorted(capsys.readouterr().out.split("\n")) == sorted([f'n> {{"id":{k}}}' for k in range(50)] + [""])
