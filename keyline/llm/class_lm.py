@@ -1,9 +1,9 @@
 """Scores texts with a class-based bigram model (Brown classes) learned from a corpus.
 
-Words fall into units: frequent words stand alone, all others share a unit with the words of the same
-ending.  Exchange clustering moves units between classes for as long as the
-likelihood of class pairs rises.  A word's probability is that of its class after the class before it,
-times that of the word within its class.
+Exchange clustering moves words between classes for as long as the likelihood of class pairs rises.  It starts on the driver with
+the most frequent words and the endings of all others.  Then every word above a fixed count moves on its own: Spark
+counts the classes around each word as sparse rows, and each word goes where these are likeliest.  A word's probability is that of its class after
+the class before it, times that of the word within its class.
 """
 
 from __future__ import annotations
@@ -17,13 +17,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.common import slices, written
+from keyline.llm.common import opened, shared_value, slices, written
 from keyline.llm.words import U64, hashed_words
+from keyline.operators.deadlines import whole_keys
 
-#: Frequent words with a unit of their own, units of endings, and classes; unit 0 is the end of a text.
-ALONE, ENDINGS, CLASSES = 511, 256, 48
+#: Frequent words with a unit of their own when clustering starts, and units of endings; unit 0 is the end of a text.
+ALONE, ENDINGS = 511, 256
 UNITS = 1 + ALONE + ENDINGS
-#: Words whose counts every task holds (16 bytes each); the counts of all rarer words are joined.
+#: Words that occur so often choose their own class.  Their number sets that of the classes, within these bounds.
+OFTEN, CLASSES = 20, (48, 240)
+#: How often all words choose again.
+ROUNDS = 2
+#: Words whose counts and classes every task holds (18 bytes each).  The counts of all rarer words are joined; their class is that of their ending.
 HELD = 400_000
 END = np.zeros(1, U64)
 
@@ -90,23 +95,23 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Model:
-    """Held words with their counts and units, classes of units, and what scoring needs of the corpus."""
+    """Held words with their counts and classes, classes of endings, and what scoring needs of the corpus."""
 
     lookup: Lookup
     counts: np.ndarray
-    units: np.ndarray  # of held words; 0 where the ending decides
     tokens: int
     end_count: int
     distinct: int
-    classes: np.ndarray
-    follow: np.ndarray  # log10 chance of a class after a class
-    within: np.ndarray  # log10 of each class's mass: its tokens, distinct words and one unseen word
+    own: np.ndarray  # per held word: its unit while clustering starts, then its class; -1 where the ending decides
+    endings: np.ndarray
+    follow: np.ndarray | None = None  # log10 chance of a class after a class
+    within: np.ndarray | None = None  # log10 of each class's mass: its tokens, distinct words and one unseen word
 
     def read(self, words) -> tuple[np.ndarray, np.ndarray]:
-        """The position of every word among the held ones, and its unit."""
+        """The position of every word among the held ones, and its unit or class."""
         at = self.lookup.find(words.hashes)
-        unit = np.where(at >= 0, self.units[at], 0)
-        return at, np.where(unit > 0, unit, 1 + ALONE + endings(words))
+        own = np.where(at >= 0, self.own[at], -1)
+        return at, np.where(own >= 0, own, self.endings[endings(words)])
 
 
 def with_ends(unit: np.ndarray, words) -> tuple[np.ndarray, np.ndarray]:
@@ -115,19 +120,80 @@ def with_ends(unit: np.ndarray, words) -> tuple[np.ndarray, np.ndarray]:
     return full, np.append(0, full[:-1])
 
 
-def count_pairs(shared):
+def count_pairs(shared, kinds: int):
+    """How often each of ``kinds`` units or classes follows each other."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(UNITS * UNITS, np.int64)
+        model, total = opened(shared), np.zeros(kinds * kinds, np.int64)
         for batch in slices(batches, "text"):
             words = hashed_words(batch.column("text"))
-            unit, before = with_ends(shared.value.read(words)[1], words)
-            total += np.bincount(before.astype(np.int64) * UNITS + unit, minlength=UNITS * UNITS)
+            unit, before = with_ends(model.read(words)[1], words)
+            total += np.bincount(before.astype(np.int64) * kinds + unit, minlength=kinds * kinds)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["pair", "n"])
     return run
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.ndarray:
+def count_neighbours(shared, classes: int):
+    """Per held word that occurs often: the classes before it (from 0) and after it (from ``classes``), merged over many texts before they move."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held, size = opened(shared), [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            keys, n = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(keys, kind="stable")
+            keys, n = keys[order], n[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            return keys[first], np.add.reduceat(n, first)
+
+        def rows(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array((keys // (2 * classes)).astype(np.int32)), pa.array((keys % (2 * classes)).astype(np.int16)), pa.array(n)],
+                                              names=["word", "near", "n"])
+        for batch in slices(batches, "text"):
+            words = hashed_words(batch.column("text"))
+            at, own = model.read(words)
+            full, before = with_ends(own, words)
+            word = np.insert(at, words.first[1:], -1)
+            some = np.flatnonzero(model.counts[word] * (word >= 0) >= OFTEN)
+            place = word[some].astype(np.int64) * 2 * classes
+            held.append(np.unique(np.concatenate([place + before[some], place + classes + full[some + 1]]), return_counts=True))
+            size += len(held[-1][0])
+            if size > 3_000_000:
+                held = [merged()]
+                size = 2 * len(held[0][0])
+                if size > 3_000_000:
+                    yield rows(*held[0])
+                    held, size = [], 0
+        if held:
+            yield rows(*merged())
+    return run
+
+
+def choose_classes(pairs: np.ndarray):
+    """The class in which each word's neighbours are likeliest, given how often classes follow each other; class 0 is for ends alone."""
+    classes = len(pairs)
+    seen = np.log(pairs + 0.5)
+    size = np.log(pairs.sum(axis=1) + 0.5 * classes) + np.log(pairs.sum(axis=0) + 0.5 * classes)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_keys(batches, ["word"]):
+            word, near, n = (table[c].to_numpy() for c in ("word", "near", "n"))
+            names, place = np.unique(word, return_inverse=True)
+            for k in range(0, len(names), 5000):
+                some = (place >= k) & (place < k + 5000)
+                count = min(5000, len(names) - k)
+                around = np.bincount((place[some] - k) * 2 * classes + near[some], n[some], count * 2 * classes).reshape(count, 2 * classes)
+                gain = around[:, :classes] @ seen + around[:, classes:] @ seen.T - around[:, :classes].sum(axis=1, keepdims=True) * size
+                yield pa.RecordBatch.from_arrays([pa.array(names[k:k + count]), pa.array((1 + np.argmax(gain[:, 1:], axis=1)).astype(np.int16))], names=["word", "class"])
+    return run
+
+
+def likelihood(pairs: np.ndarray) -> float:
+    """How well classes foretell each other: the part of the corpus's log likelihood that depends on the classes."""
+    f = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
+    return f(pairs) - f(pairs.sum(axis=0)) - f(pairs.sum(axis=1))
+
+
+def exchange(pairs: np.ndarray, classes: int = CLASSES[0], sweeps: int = 6) -> np.ndarray:
     """The class of each unit: every unit moves to the class where the pair counts' likelihood is highest, until none does.
 
     Unit 0, the end of a text, keeps class 0 to itself.
@@ -167,15 +233,15 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.n
 
 
 def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all ``docs`` (text), and the table of every word's count: (h, ending, n).
+    """The model of all ``docs`` (text), and the table of every rarer word's count: (h, ending, n).
 
-    Counts cover every word of every text.  What the session gathers has a fixed bound: ``HELD`` counts and
-    ``UNITS`` squared pairs.
+    Counts cover every word of every text.  What the session gathers has a fixed bound: counts and classes of ``HELD`` words, and pairs of
+    units and classes.
     """
-    spark = docs.sparkSession
     texts = docs.select("text")
     words = written(texts.mapInArrow(count_words, "h long, ending short, n long").groupBy("h", "ending").agg(F.sum("n").alias("n")), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct, often = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") >= OFTEN, 1))).first()
+    classes = int(np.clip(np.sqrt(often) / 3, *CLASSES))
     ends = texts.count()
     level = F.floor(F.log2("n") * 8).cast("int")
     levels = sorted(((r[0], r[1]) for r in words.groupBy(level).count().collect()), reverse=True)
@@ -185,40 +251,58 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     held = words.where(level >= least).toArrow()
     h = held.column("h").to_numpy().view(U64)
     order = np.argsort(h)
-    h, count = h[order], held.column("n").to_numpy()[order]
-    units = np.zeros(len(h) + 1, np.int64)
+    h, count, ending = h[order], held.column("n").to_numpy()[order], held.column("ending").to_numpy()[order].astype(int)
+    units = np.full(len(h) + 1, -1)
     ranked = np.lexsort((h, -count))
     top = ranked[h[ranked] != END[0]][:ALONE]
     units[top] = 1 + np.arange(len(top))
-    model = Model(Lookup(h), np.append(count, 0), units, tokens, ends, distinct, None, None, None)
-
-    counted = texts.mapInArrow(count_pairs(spark.sparkContext.broadcast(model)), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(UNITS * UNITS)
-    pairs[counted.column("pair").to_numpy()] = counted.column("n").to_numpy()
-    pairs = pairs.reshape(UNITS, UNITS)
-    model.classes = exchange(pairs)
-    one = np.eye(CLASSES)[model.classes]
-    m = one.T @ pairs @ one
-    model.follow = np.log10((m + 0.5) / (m.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
-    kinds = np.zeros(UNITS)
+    model = Model(Lookup(h), np.append(count, 0), tokens, ends, distinct, units, 1 + ALONE + np.arange(ENDINGS))
+
+    def pairs_of(kinds: int) -> np.ndarray:
+        counted = texts.mapInArrow(count_pairs(shared_value(docs.sparkSession, model), kinds), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        pairs = np.zeros(kinds * kinds)
+        pairs[counted.column("pair").to_numpy()] = counted.column("n").to_numpy()
+        return pairs.reshape(kinds, kinds)
+
+    pairs = pairs_of(UNITS)
+    of_unit = exchange(pairs, classes)
+    one = np.eye(classes)[of_unit]
+    pairs = one.T @ pairs @ one
+    model.own = np.where(units >= 0, of_unit[units], -1)
+    model.endings = of_unit[1 + ALONE:]
+    for _ in range(ROUNDS):
+        around = texts.mapInArrow(count_neighbours(shared_value(docs.sparkSession, model), classes), "word int, near short, n long")
+        chosen = around.groupBy("word", "near").agg(F.sum("n").alias("n")).repartition("word").sortWithinPartitions("word").mapInArrow(
+            choose_classes(pairs), "word int, class short").toArrow()
+        before = model.own
+        model.own = before.copy()
+        model.own[chosen.column("word").to_numpy()] = chosen.column("class").to_numpy()
+        moved = pairs_of(classes)
+        if likelihood(moved) <= likelihood(pairs):
+            model.own = before
+            break
+        pairs = moved
+
+    model.follow = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * classes))
+    kinds = np.zeros(classes)
     for r in words.where("ending >= 0").groupBy("ending").count().collect():
-        kinds[1 + ALONE + r["ending"]] = r["count"]
-    alone = held.column("ending").to_numpy()[order][top]
-    np.subtract.at(kinds, 1 + ALONE + alone.astype(int), 1)
-    kinds[:1 + len(top)] = 1
-    model.within = np.log10(one.T @ (pairs.sum(axis=0) + kinds) + 1)
+        kinds[model.endings[r["ending"]]] += r["count"]
+    alone = np.flatnonzero((model.own[:-1] >= 0) & (ending >= 0))
+    np.subtract.at(kinds, model.endings[ending[alone]], 1)
+    np.add.at(kinds, model.own[alone], 1)
+    kinds[0] = 1
+    model.within = np.log10(pairs.sum(axis=0) + kinds + 1)
     return model, words.where(level < least)
 
 
 def score_texts(shared):
     """Per text: what the held words give, and the hashes of all other words."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 36
+        model, row = opened(shared), TaskContext.get().partitionId() << 36
         for batch in slices(batches, "text"):
             words = hashed_words(batch.column("text"))
-            at, unit = model.read(words)
-            full, before = with_ends(unit, words)
-            own = model.classes[full]
+            at, own = model.read(words)
+            full, before = with_ends(own, words)
             seen = np.insert(np.where(at >= 0, np.log10(model.counts[at] + 1.0), 0), words.first[1:], np.log10(model.end_count + 1.0))
             first = words.first + np.arange(len(words.first))
             per_text = lambda x: np.add.reduceat(x, first[:-1])
@@ -228,7 +312,7 @@ def score_texts(shared):
                 batch.column("id"), pa.array(row + np.arange(len(n))), pa.array(n),
                 pa.array(per_text(np.insert((at >= 0).astype(np.int64), words.first[1:], int(model.end_count > 0)))),
                 pa.array(per_text(seen) - n * np.log10(model.tokens + model.distinct + 1)),
-                pa.array(per_text(seen + model.follow[model.classes[before], own] - model.within[own])),
+                pa.array(per_text(seen + model.follow[before, full] - model.within[full])),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.first).astype(np.int32)), pa.array(words.hashes[rare].view(np.int64))),
             ], names=["id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
             row += len(n)
@@ -241,7 +325,7 @@ def score(docs: DataFrame, model: Model, rarer: DataFrame, id_col: str = "doc_id
     ``base_score`` is an add-one unigram model of the same corpus, ``score`` the class model.  Every text ends with an end token,
     so null and blank texts have one token.  Rows that repeat an id each get a row; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shared_value(docs.sparkSession, model)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     scored = written(rows.mapInArrow(
         score_texts(shared), "id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "scored")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import types
 from collections.abc import Iterable, Iterator
@@ -9,6 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,6 +55,15 @@ def kept_by_worker(name: str) -> dict:
     return sys.modules.setdefault(f"_keyline_{name}", types.ModuleType(name)).__dict__
 
 
+def shared_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a model with the code of its class, so that workers need no installation of this package; read it with ``opened``."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def opened(shared: Broadcast) -> object:
+    return pickle.loads(shared.value)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``max_bytes`` of text, one row at least.
 

@@ -63,15 +63,58 @@ def best_fit(sizes: list[tuple[int, int]], capacity: int) -> tuple[list[tuple[in
 
 
 def least_capacity(sizes: list[tuple[int, int]], shards: int) -> int:
-    """A capacity at which ``shards`` shards suffice, close above an equal share."""
+    """A capacity at which ``shards`` shards suffice, close to the least one."""
     total = sum(s * n for s, n in sizes)
     share = max(-(-total // shards), max((s for s, _ in sizes), default=1))
-    slack = 0
+    low, slack = -1, 0
     while best_fit(sizes, share + slack)[1] > shards:
-        slack = max(2 * slack, share // 10_000 + 1)
+        low, slack = slack, max(2 * slack, share // 10_000 + 1)
+    while slack - low > share // 10_000 + 1:
+        middle = (low + slack) // 2
+        low, slack = (low, middle) if best_fit(sizes, share + middle)[1] <= shards else (middle, slack)
     return share + slack
 
 
+def assign(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Runs (size, count, shard), the largest first, that fill all shards about equally.
+
+    A unit above an equal share of what is left gets a shard of its own, and the others share the rest.
+    """
+    left, total, runs, shard = sorted(sizes, reverse=True), sum(s * n for s, n in sizes), [], 0
+    while left and shard < shards - 1 and left[0][0] * (shards - shard) > total:
+        size, count = left[0]
+        runs.append((size, 1, shard))
+        left[:1] = [(size, count - 1)] if count > 1 else []
+        total, shard = total - size, shard + 1
+    if left:
+        runs += [(size, n, shard + k) for size, n, k in best_fit(left, least_capacity(left, shards - shard))[0]]
+    return sorted(none_empty(runs, shards), key=lambda run: -run[0])
+
+
+def none_empty(runs: list[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Gives shards that best fit left empty about half of the fullest shard that has more than one unit."""
+    held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
+    for size, n, shard in runs:
+        held[shard].append((size, n))
+    load = lambda k: sum(s * n for s, n in held[k])
+    for empty in [k for k in range(shards) if not held[k]]:
+        several = [k for k in range(shards) if sum(n for _, n in held[k]) > 1]
+        if not several:
+            break
+        full = max(several, key=load)
+        room, kept = load(full) // 2, []
+        for size, n in held[full]:
+            moved = min(n, room // size)
+            room -= moved * size
+            held[empty] += [(size, moved)] if moved else []
+            kept += [(size, n - moved)] if n > moved else []
+        if not held[empty]:  # two units, the larger one first
+            size, n = kept.pop()
+            held[empty], kept = [(size, 1)], kept + ([(size, n - 1)] if n > 1 else [])
+        held[full] = kept
+    return [(size, n, k) for k, own in enumerate(held) for size, n in own]
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: size (UTF-8 bytes of the text and 16), text_crc32, shard (from 0) and slot (its place in the shard).
 
@@ -94,7 +137,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
 
     sizes = [(r["unit"], r["count"]) for r in units.groupBy("unit").count().collect()]  # at most sqrt(2 * bytes) sizes
     runs, since, seen = [], 0, None
-    for size, count, shard in best_fit(sizes, least_capacity(sizes, shards))[0] if sizes else []:
+    for size, count, shard in assign(sizes, shards):
         since = since if size == seen else 0
         runs.append((size, since, shard))
         since, seen = since + count, size

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.common import in_small_batches, slices
+from keyline.llm.common import in_small_batches, opened, shared_value, slices
 from keyline.llm.words import U64, hashed_words, texts_of
 
 SLOTS = 1 << 18
@@ -198,7 +198,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_clean:
 
 def scorer(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = shared.value
+        field = opened(shared)
         for batch in slices(batches, "text"):
             words, slots, ends = token_slots(batch.column("text"))
             first = np.zeros(len(words.hashes), bool)
@@ -223,7 +223,7 @@ def toxicity(docs: DataFrame, field: Field, id_col: str = "doc_id", text_col: st
     Null and blank texts get the score of a text without toxic tokens, and no spans.  Rows that repeat an id
     each get a row.  Other columns are not read, so their names do not matter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+    shared = shared_value(docs.sparkSession, field)
     rows = in_small_batches(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
     return rows.mapInArrow(scorer(shared), "id long, score double, spans array<struct<start: long, end: long, chance: double>>"
                            ).withColumnRenamed("id", id_col)

@@ -100,6 +100,16 @@ def test_shards_are_near_equal_and_keep_copies_together(spark):
     assert sharding.shard_documents(table(spark, []).where("false"), 8).count() == 0
 
 
+def test_one_large_document_leaves_no_shard_empty(spark):
+    texts = invented(300, seed=12) + ["x" * 200_000]
+    total = sharding.shard_documents(table(spark, texts), 20).toPandas().groupby("shard")["size"].sum().sort_values()
+    assert len(total) == 20 and total.iloc[-1] == 200_016 and total.iloc[-2] <= 1.05 * total.iloc[0]
+    for sizes in ([(5, 41)], [(7, 3)], [(9, 1), (2, 39)], [(100, 2), (60, 39), (1, 5)], []):
+        runs = sharding.assign(sizes, 40)
+        assert {size: sum(n for s, n, _ in runs if s == size) for size, _ in sizes} == dict(sizes)
+        assert len({shard for *_, shard in runs}) == min(40, sum(n for _, n in sizes))
+
+
 def test_best_fit_equals_one_by_one():
     rng = random.Random(1)
     sizes = [(s, rng.randint(1, 9)) for s in rng.sample(range(1, 100), 30)]
@@ -216,6 +226,32 @@ def test_class_model_base_scores(spark):
         assert got[i]["n_known"] == sum(w in count for w in own) and got[i]["n_tokens"] == len(own)
 
 
+def test_class_model_scores_equal_direct_computation(spark, monkeypatch):
+    """Two invented vocabularies that never mix: words must end up with their own kind, and scores follow from counts of words and classes."""
+    from collections import Counter
+    monkeypatch.setattr(class_lm, "ALONE", 20)
+    monkeypatch.setattr(class_lm, "UNITS", 21 + class_lm.ENDINGS)
+    rng = random.Random(4)
+    kinds = [[f"{c}{rng.randrange(10**6)}" for _ in range(60)] for c in "ab"]
+    texts = [" ".join(rng.choice(kinds[(i + k) % 2]) for k in range(60)) for i in range(200)]
+    model, rarer = class_lm.learn(table(spark, texts))
+    assert rarer.count() == 0 and (model.own[:-1] >= 0).sum() >= 119
+    import pyarrow as pa
+    words = class_lm.hashed_words(pa.array(texts))
+    own = dict(zip(" ".join(texts).split(), model.read(words)[1].tolist()))
+    assert not {own[w] for w in kinds[0]} & {own[w] for w in kinds[1]}
+    tokens = [[*t.split(), None] for t in texts]
+    own[None] = 0
+    count, pairs = Counter(w for t in tokens for w in t), Counter((own[a], own[b]) for t in tokens for a, b in zip([None, *t], t))
+    n = len(model.within)
+    mass = {c: sum(count[w] + 1 for w in count if own[w] == c) + 1 for c in range(n)}
+    start = {c: sum(pairs[c, b] for b in range(n)) for c in range(n)}
+    got = rows(class_lm.score(table(spark, texts), model, rarer))
+    for i in range(0, 200, 40):
+        want = sum(np.log10((pairs[own[a], own[b]] + 0.5) / (start[own[a]] + 0.5 * n) * (count[b] + 1) / mass[own[b]]) for a, b in zip([None, *tokens[i]], tokens[i]))
+        assert got[i]["score"] == pytest.approx(want)
+
+
 def test_exchange_separates_two_vocabularies():
     pairs = np.zeros((9, 9))
     pairs[1:5, 1:5] = pairs[5:, 5:] = 50
