@@ -134,7 +134,10 @@ def count_pairs(shared, kinds: int):
 
 
 def count_neighbours(shared, classes: int):
-    """Per held word that occurs often: the classes before it (from 0) and after it (from ``classes``), merged over many texts before they move."""
+    """Per held word that occurs often: the classes before it (from 0) and after it (from ``classes``), merged over many texts before they move.
+
+    ``place`` is the word's position times twice the number of classes, plus the class.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, held, size = opened(shared), [], 0
 
@@ -146,8 +149,7 @@ def count_neighbours(shared, classes: int):
             return keys[first], np.add.reduceat(n, first)
 
         def rows(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array((keys // (2 * classes)).astype(np.int32)), pa.array((keys % (2 * classes)).astype(np.int16)), pa.array(n)],
-                                              names=["word", "near", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["place", "n"])
         for batch in slices(batches, "text"):
             words = hashed_words(batch.column("text"))
             at, own = model.read(words)
@@ -271,8 +273,9 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     model.own = np.where(units >= 0, of_unit[units], -1)
     model.endings = of_unit[1 + ALONE:]
     for _ in range(ROUNDS):
-        around = texts.mapInArrow(count_neighbours(shared_value(docs.sparkSession, model), classes), "word int, near short, n long")
-        chosen = around.groupBy("word", "near").agg(F.sum("n").alias("n")).repartition("word").sortWithinPartitions("word").mapInArrow(
+        around = texts.mapInArrow(count_neighbours(shared_value(docs.sparkSession, model), classes), "place long, n long")
+        chosen = around.groupBy("place").agg(F.sum("n").alias("n")).select(
+            F.expr(f"cast(place div {2 * classes} as int)").alias("word"), (F.col("place") % (2 * classes)).cast("short").alias("near"), "n").repartition("word").sortWithinPartitions("word").mapInArrow(
             choose_classes(pairs), "word int, class short").toArrow()
         before = model.own
         model.own = before.copy()
