@@ -27,9 +27,9 @@ from keyline.operators.deadlines import replay_deadlines
 from keyline.operators.scan import Lookback, ordered_scan
 
 
-def jump_alarm(readings: DataFrame, threshold: float = 10.0,
-               segments: int | Sequence[int] | None = None) -> DataFrame:
-    """Readings whose value moved by ``threshold`` or more since the key's previous reading.
+def jumps(readings: DataFrame, threshold: float = 10.0,
+          segments: int | Sequence[int] | None = None) -> DataFrame:
+    """Readings, with arrival_ts, whose value moved by ``threshold`` or more since the key's previous reading.
 
     A comparison involving NaN never fires (Spark orders NaN above every
     number, so NaN is tested explicitly).
@@ -41,7 +41,13 @@ def jump_alarm(readings: DataFrame, threshold: float = 10.0,
     diff = F.abs(prev - F.col("value"))
     fired = prev.isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold))
     return (out.filter(fired)
-            .select("partition", "offset", "sensor_id", prev.alias("prev_value"), "value"))
+            .select("partition", "offset", "arrival_ts", "sensor_id", prev.alias("prev_value"), "value"))
+
+
+def jump_alarm(readings: DataFrame, threshold: float = 10.0,
+               segments: int | Sequence[int] | None = None) -> DataFrame:
+    """The alarms of ``jumps``."""
+    return jumps(readings, threshold, segments).drop("arrival_ts")
 
 
 def rising_deadlines(df: DataFrame, key: str, order: Sequence[Column], time_col: str,

@@ -11,12 +11,12 @@ request x sample join.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import RunningExtreme, ordered_scan
+from keyline.operators.scan import Lookback, RunningExtreme, numeric_segment, ordered_scan
 
 MAX_SECONDS = 253_402_300_799  # 9999-12-31 23:59:59 UTC, the last representable second
 
@@ -63,3 +63,21 @@ def hourly_stats(samples: DataFrame) -> DataFrame:
     return (ok.groupBy("name", hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.min(clean).alias("min_value"),
                  F.max(clean).alias("max_value"), F.avg(clean).alias("avg_value")))
+
+
+def hourly_mean(samples: DataFrame, longest_s: int = 6 * 3600, segments: int | Sequence[int] = ()) -> DataFrame:
+    """Per tag and UTC hour: for how many seconds a value holds, and the mean weighted by these.
+
+    A value holds until the tag's next sample, ``longest_s`` at most; the last one and NaN do not hold.  Of samples with equal
+    tag_s the one with the highest recv_id counts.  ``segments`` cuts tag_s, so a busy tag is spread over many tasks.
+    """
+    counted = samples.where(F.col("tag_s").between(0, MAX_SECONDS)).groupBy("name", "tag_s").agg(F.max(F.struct("recv_id", "value"))["value"].alias("value"))
+    scanned = ordered_scan(counted, ["name"], [F.col("tag_s")], numeric_segment(F.col("tag_s"), segments),
+                           lookbacks=[Lookback("before", F.struct("tag_s", "value"), 1)])
+    held = scanned.select("name", F.col("tag_s").alias("next_s"), F.explode("before").alias("b")).select(
+        "name", F.col("b.value").alias("value"), F.col("b.tag_s").alias("since"), F.least(F.col("next_s"), F.col("b.tag_s") + longest_s).alias("until")).where(~F.isnan("value"))
+    hour = lambda t: F.floor(t / F.lit(3600))
+    hours = held.withColumn("hour", F.explode(F.sequence(hour(F.col("since")), hour(F.col("until") - 1)))).withColumn(
+        "seconds", F.least(F.col("until"), (F.col("hour") + 1) * 3600) - F.greatest(F.col("since"), F.col("hour") * 3600))
+    return hours.groupBy("name", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")).agg(
+        F.sum("seconds").alias("held_s"), (F.sum(F.col("value") * F.col("seconds")) / F.sum("seconds")).alias("mean"))

@@ -33,6 +33,11 @@ def tag_feed_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
     return quarantined(checked, _folder(spark, out_dir, "samples"))[0].select("recv_id", "received_at", "tag_s", "name", "value")
 
 
+def tag_history_compress(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The thinned tag history as a table for long-term storage."""
+    return stored(feeds.tag_history_compress(spark, base), _folder(spark, out_dir, "thin-history"))
+
+
 def counter_feed_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Valid counters and quarantined messages as two tables."""
     checked = parsing.classify_counters(read_table(spark, base, "counter_feed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators import alarms, documents, lateness, logs, parsing, search, tags, text
+from keyline.operators import alarms, documents, lateness, logs, parsing, search, tags, text, thinning
 from keyline.operators.search_index import SearchIndex
 from keyline.operators.scan import numeric_segment, segment_bounds, time_segment
 from keyline.session import scratch_path
@@ -72,6 +72,22 @@ def tag_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
     return tags.hourly_stats(tag_feed_ingest(spark, base))
 
 
+def _tag_times(samples: DataFrame) -> list[int]:
+    return segment_bounds(samples, F.col("tag_s"))
+
+
+def tag_hourly_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly means of every tag, each value weighted by how long it held."""
+    samples = tag_feed_ingest(spark, base)
+    return tags.hourly_mean(samples, segments=_tag_times(samples))
+
+
+def tag_history_compress(spark: SparkSession, base: str) -> DataFrame:
+    """The tag history without samples that moved by less than 1.0 since the last one kept."""
+    samples = tag_feed_ingest(spark, base)
+    return thinning.thinned(samples, 1.0, _tag_times(samples))
+
+
 def tag_snapshot(spark: SparkSession, base: str) -> DataFrame:
     feed = _tag_feed(spark, base)
     bounds = segment_bounds(feed, F.unix_micros("received_at"))

@@ -85,6 +85,29 @@ SELECT name, make_timestamp((tag_s - tag_s % 3600) * 1000000) AS hour_start, cou
        avg(value) FILTER (WHERE NOT isnan(value)) AS avg_value
 FROM samples WHERE tag_s BETWEEN 0 AND 253402300799 GROUP BY 1, 2"""
 
+TAG_HOURLY_MEAN = TAGS + """,
+counted AS (SELECT name, tag_s, arg_max(value, recv_id) AS value FROM samples WHERE tag_s BETWEEN 0 AND 253402300799 GROUP BY name, tag_s),
+spans AS (SELECT *, least(lead(tag_s) OVER (PARTITION BY name ORDER BY tag_s), tag_s + 21600) AS until,
+                 lead(tag_s) OVER (PARTITION BY name ORDER BY tag_s) AS next_s FROM counted),
+hours AS (SELECT *, unnest(range(tag_s // 3600, (until - 1) // 3600 + 1)) AS h FROM spans WHERE next_s IS NOT NULL AND NOT isnan(value)),
+parts AS (SELECT *, least(until, (h + 1) * 3600) - greatest(tag_s, h * 3600) AS seconds FROM hours)
+SELECT name, make_timestamp(h * 3600000000) AS hour_start, sum(seconds)::BIGINT AS held_s, sum(value * seconds) / sum(seconds) AS mean
+FROM parts GROUP BY name, h"""
+
+# Steps from each kept sample to the next one that has moved far enough.
+TAG_HISTORY_COMPRESS = TAGS.replace("WITH f AS", "WITH RECURSIVE f AS", 1) + """,
+placed AS (SELECT recv_id, name, tag_s, value, row_number() OVER (PARTITION BY name ORDER BY tag_s, recv_id, value) AS place FROM samples),
+kept AS (
+  SELECT name, place, value FROM placed WHERE place = 1
+  UNION ALL
+  SELECT k.name, min(p.place), arg_min(p.value, p.place) FROM kept k JOIN placed p ON p.name = k.name AND p.place > k.place
+    AND (isnan(p.value) <> isnan(k.value) OR (NOT isnan(p.value) AND abs(p.value - k.value) >= 1))
+  GROUP BY k.name
+)
+SELECT recv_id, name, tag_s, p.value,
+       coalesce(lead(place) OVER (PARTITION BY name ORDER BY place), (SELECT count(*) + 1 FROM placed a WHERE a.name = p.name)) - place - 1 AS skipped
+FROM kept k JOIN placed p USING (name, place)"""
+
 TAG_SNAPSHOT = TAGS + r""",
 req AS (
   SELECT request_id, requested_at,

@@ -7,14 +7,18 @@ segments from a pruned scan of ``arrival_ts`` on the raw feed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.functions.time import floor_to, ms_to_timestamp, utc_day_of_ms, utc_hour_of_ms, utc_hour_start
-from keyline.operators import alarms, episodes, lateness, parsing, rolling, routing, windows
+from keyline.functions.time import US_PER_DAY, floor_to, ms_to_timestamp, utc_day_of_ms, utc_hour_of_ms, utc_hour_start
+from keyline.operators import alarms, anomalies, episodes, health, lateness, parsing, rolling, routing, windows
 from keyline.operators import partitioning as placement
+from keyline.operators.daily import DailyTable
 from keyline.operators.routing import THRESHOLD
 from keyline.sinks import payloads, writers
+from keyline.sinks.tables import stored
 from keyline.operators.scan import segment_bounds
 from keyline.session import scratch_path
 from keyline.sources.tables import read_table
@@ -368,3 +372,32 @@ def event_disorder_report(spark: SparkSession, base: str) -> DataFrame:
     """Per day, how far readings lag behind the newest event time, to choose the watermark's delay."""
     readings, bounds = _readings(spark, base)
     return lateness.disorder_report(readings, "2 seconds", bounds)
+
+
+def sensor_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Single readings 10 degrees or more from what their sensor usually shows at that time of day."""
+    return anomalies.unusual_readings(stored(sensor_feed_ingest(spark, base), scratch_path(spark, "readings")), 10.0)
+
+
+def sensor_daily_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor and day: readings, high and late ones, and jump, rise and silence alarms."""
+    readings, bounds = _readings(spark, base)
+    readings = stored(readings, scratch_path(spark, "readings"))
+    return health.daily_health(
+        lateness.classify_lateness(readings, segments=bounds), alarms.jumps(readings, 10.0, bounds),
+        alarms.rise_alarm(readings, "10 seconds", bounds), alarms.gap_alarm(readings, "6 hours"))
+
+
+def sensor_daily_refresh(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Bring the daily table under ``table_path`` up to date, one run per day of arrival; returns what each run changed.
+
+    Each run's filter on arrival_ts reaches the scan, so it reads that day's messages alone.
+    """
+    feed = _feed(spark, base)
+    table = DailyTable(spark, table_path or scratch_path(spark, "sensor-days"))
+    days = feed.select(F.floor(F.unix_micros("arrival_ts") / F.lit(US_PER_DAY)).alias("day")).distinct().where("day is not null").orderBy("day").collect()
+    for (day,) in days:
+        start, end = (F.timestamp_micros(F.lit(d * US_PER_DAY)) for d in (day, day + 1))
+        arrived = feed.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+        table.run(dt.date(1970, 1, 1) + dt.timedelta(day), parsing.valid_readings(arrived))
+    return table.changes().select("run_day", "sensor_id", "day", "added", "n", "min_value", "max_value")

@@ -336,3 +336,18 @@ seen AS (
 SELECT day, count(*) AS n, count(*) FILTER (WHERE lag > 2000) AS beyond_delay, quantile_disc(lag, 0.5)::DOUBLE AS p50_ms,
        quantile_disc(lag, 0.9)::DOUBLE AS p90_ms, quantile_disc(lag, 0.99)::DOUBLE AS p99_ms, max(lag)::DOUBLE AS max_ms
 FROM seen GROUP BY day"""
+
+SENSOR_ANOMALIES = READINGS + """,
+timed AS (SELECT *, (((event_ms % 86400000) + 86400000) % 86400000) // 21600000 AS quarter FROM readings WHERE NOT isnan(value)),
+usual AS (SELECT sensor_id, quarter, quantile_disc(value, 0.5) AS usual FROM timed GROUP BY sensor_id, quarter)
+SELECT "partition", "offset", sensor_id, event_ms, value, usual
+FROM timed JOIN usual USING (sensor_id, quarter) WHERE abs(value - usual) >= 10"""
+
+SENSOR_DAILY_REFRESH = READINGS + """,
+own AS (
+  SELECT arrival_ts::TIMESTAMP::DATE AS run_day, sensor_id, DATE '1970-01-01' + (event_ms // 86400000)::INTEGER AS day, count(*) AS added,
+         min(value) FILTER (WHERE NOT isnan(value)) AS low, max(value) FILTER (WHERE NOT isnan(value)) AS top
+  FROM readings WHERE event_ms BETWEEN 0 AND 253402300799999 GROUP BY ALL
+)
+SELECT run_day, sensor_id, day, added, sum(added) OVER w AS n, min(low) OVER w AS min_value, max(top) OVER w AS max_value
+FROM own WINDOW w AS (PARTITION BY sensor_id, day ORDER BY run_day)"""
