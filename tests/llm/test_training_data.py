@@ -190,27 +190,41 @@ def test_rule_counts(spark):
     assert got[1]["n_words"] == 0 and got[len(ODD_TEXTS) + 1]["base_failed"]
 
 
-def test_rare_languages_are_not_judged_by_others(spark):
-    """Made-up texts: invented words with each language's common words among them."""
-    rng = random.Random(9)
-    common = {**rules.COMMON, "it": "il di che è della sono".split(), None: ["og"]}
-
-    def text(lang):
-        return " ".join(rng.choice(common[lang]) if rng.random() < 0.2 else w for w in invented(1, rng.random())[0].split())
-    langs = ["en"] * 300 + ["de", "de", "fr", "es", "it", None]
-    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(langs)] + [(900, "<|> " * 3 + "%$ &| #* " * 9 + " ".join(f"{k}$%|<" for k in range(90)), "de")],
-                                 "doc_id long, text string, lang string")
+def prose(lang, seed, size=160):
+    """Made-up text: invented words, and a language's common words as often as usual."""
+    rng, common = random.Random(seed), rules.COMMON[lang]
+    own = rng.choices([*common, None], [*common.values(), 1000 - sum(common.values())], k=size)
+    return " ".join(w or "".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for w in own)
+
+
+def test_texts_are_compared_with_their_own_language(spark):
+    junk = " ".join(f"{k}$%|<" for k in range(60))  # made-up junk
+    rows_in = [(prose(lang, 7), lang) for lang in rules.COMMON] + [(prose("en", 8), "de"), (prose("de", 8), "en"), (prose("en", 9), "it"), (prose("en", 9), None)]
+    rows_in += [(junk, "fr"), (junk, "xx"), (" ".join(invented(1)[0].split()[:60]), "en"), (" ".join(invented(3, 4)[k] for k in range(3)), "en")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows_in)], "doc_id long, text string, lang string")
     got = rows(rules.judge(docs))
-    assert [i for i in range(len(langs)) if not got[i]["kept"]] == [] and not got[900]["kept"] and not got[900]["base_failed"]
-    assert got[304]["kinds_distance"] is None and got[300]["kinds_distance"] < 0.3
-    alone = rows(rules.judge(docs.where("doc_id in (0, 300, 302, 303)")))
+    # A language without references judges nothing; a text of 60 words without common words is too short to tell.
+    assert [got[i]["kept"] for i in range(len(rows_in))] == [True] * 4 + [False] * 2 + [True] * 2 + [False, True, True, False]
+    assert got[6]["common_distance"] is None and got[9]["kinds_distance"] is None
+    alone = rows(rules.judge(docs.where("doc_id in (2, 5)")))
     assert all(alone[i] == got[i] for i in alone)
 
 
-def test_other_languages_are_judged_by_their_own_texts(spark):
-    texts = invented(rules.LEAST_TEXTS) + [" ".join(f"{k}$%|<" for k in range(90))]  # the last is made-up junk
-    got = rows(rules.judge(table(spark, texts, "xx")))
-    assert [i for i in got if not got[i]["kept"]] == [rules.LEAST_TEXTS]
+def test_distances_equal_direct_computation(spark):
+    texts = [prose("es", k) for k in range(5)] + ["el " * 90, "ñ" * 70 + " 1" * 70]
+    got = rows(rules.judge(table(spark, texts, "es")))
+
+    def apart(p, q):
+        p, q = np.array(p) / sum(p), np.array(q)
+        entropy = lambda x: -sum(v * np.log2(v) for v in x if v > 0)
+        return np.sqrt(max(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2, 0))
+    usual = np.array([*rules.COMMON["es"].values()]) / 1000
+    for i, text in enumerate(texts):
+        words = text.split()
+        counts = [words.count(w) for w in rules.COMMON["es"]]
+        kinds = [sum(c.isalpha() for c in text), text.count(" "), sum(c.isdigit() for c in text), 0, 0, len(text.encode()) - len(text)]
+        assert got[i]["common_distance"] == pytest.approx(apart([*counts, len(words) - sum(counts)], [*usual, 1 - usual.sum()]), abs=1e-9)
+        assert got[i]["kinds_distance"] == pytest.approx(apart(kinds, np.array(rules.KINDS["es"]) / sum(rules.KINDS["es"])), abs=1e-3)
 
 
 def test_class_model_base_scores(spark):
