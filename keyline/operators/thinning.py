@@ -1,6 +1,6 @@
 """Thinning of tag histories: a sample stays when it has moved far enough from the last one that stayed.
 
-Which samples stay depends on all before them.  A tag's history is therefore cut into segments that are thinned side by side, each
+Which samples stay depends on all before them.  A busy tag's history is therefore cut into segments of equally many samples that are thinned side by side, each
 as if its first sample stayed.  Segments whose predecessor ended on another value than they assumed are thinned again, until
 none is left.  Two thinnings that once keep the same sample agree from there on, so a second pass mostly
 settles it; a tag of n segments needs n passes at worst, each over the unsettled segments alone.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import numeric_segment
+from keyline.operators.scan import RunningSum, numeric_segment, ordered_scan
 from keyline.session import scratch_path, ship_code
 from keyline.sinks.tables import stored
 
@@ -79,16 +79,18 @@ def thin_segments(band: float):
     return run
 
 
-def thinned(samples: DataFrame, band: float = 1.0, segments: int | Sequence[int] = ()) -> DataFrame:
+def thinned(samples: DataFrame, band: float = 1.0, segments: int | Sequence[int] = (), per_segment: int = 100_000) -> DataFrame:
     """The samples that stay, per name in the order of tag_s and recv_id, each with the number ``skipped`` before the next one.
 
     A sample stays when its value is ``band`` or more from the last that stayed, or when one of both is NaN and the other is not.
-    ``segments`` cuts tag_s and changes the speed alone.
+    ``segments`` cuts tag_s while samples are numbered, and ``per_segment`` the numbered history of a tag; both change the speed alone.
     """
     spark = samples.sparkSession
     root = scratch_path(spark, "thinned")
     part, order = ["name", "seg"], ["tag_s", "recv_id", "value"]
-    rows = stored(samples.select("name", numeric_segment(F.col("tag_s"), segments).alias("seg"), *order), f"{root}/samples")
+    numbered = ordered_scan(samples.select("name", *order), ["name"], [F.col(c) for c in order], numeric_segment(F.col("tag_s"), segments),
+                            sums=[RunningSum("number", F.lit(1), inclusive=False)])
+    rows = stored(numbered.select("name", F.floor(F.col("number") / F.lit(per_segment)).alias("seg"), *order), f"{root}/samples")
 
     def thin(chosen: DataFrame, number: int) -> DataFrame:
         ready = chosen.repartition(*part).sortWithinPartitions(*part, *order)

@@ -41,7 +41,7 @@ def test_thinning_follows_the_last_kept_value_across_segments(spark):
     rows = [(name, k // 2, v) for name, values in histories.items() for k, v in enumerate(values)]
     ids = {(name, k): i for i, (name, k) in enumerate((n, k) for n, values in histories.items() for k in range(len(values)))}
     want = {ids[name, k]: skipped for name, values in histories.items() for k, skipped in kept_one_by_one(values).items()}
-    got = thinning.thinned(samples(spark, rows).orderBy("value"), 1.0, 40).collect()
+    got = thinning.thinned(samples(spark, rows).orderBy("value"), 1.0, 40, per_segment=70).collect()
     assert {r["recv_id"]: r["skipped"] for r in got} == want and len(got) == len(want)
 
 
