@@ -99,6 +99,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     Others are kept if their histograms are no farther than ``FARTHEST`` from what is usual in their language; common words count from ``LEAST_WORDS`` words on.
     Where the language is null or not among those known, nothing says what is usual: the distances are null and do not count.
     Null texts count as empty.  Rows that repeat an id each get a row.  Other columns are not read.
+
+    The results leave through a one-row generator, so a filter on them stays above it.  Pushed below, it would repeat each step's expressions
+    in those of the next, and planning would never end.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     for step in [*measures(), *histograms(), {"kinds": shares("kinds"), "common": shares("common")}]:
@@ -107,5 +110,6 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     rows = rows.withColumns({"kinds_distance": distance("kinds", KINDS), "common_distance": distance("common", prose),
                              "base_failed": F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")})
     far = (F.col("kinds_distance") > FARTHEST) | ((F.col("n_words") >= LEAST_WORDS) & (F.col("common_distance") > FARTHEST))
-    return rows.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+    results = F.struct(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"), "kinds_distance", "common_distance")
+    return rows.select(F.explode(F.array(results)).alias("result")).select("result.*")

@@ -210,6 +210,12 @@ def test_texts_are_compared_with_their_own_language(spark):
     assert all(alone[i] == got[i] for i in alone)
 
 
+def test_verdicts_can_be_filtered(spark):
+    judged = rules.judge(table(spark, [prose("en", 7), "too short", None]))
+    assert "explode" in judged.where("not kept")._jdf.queryExecution().analyzed().toString()  # else planning below may never end
+    assert sorted(rows(judged.where("not kept"))) == [1, 2]
+
+
 def test_distances_equal_direct_computation(spark):
     texts = [prose("es", k) for k in range(5)] + ["el " * 90, "ñ" * 70 + " 1" * 70]
     got = rows(rules.judge(table(spark, texts, "es")))
