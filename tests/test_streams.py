@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from keyline.plans import feeds, sensor
+from keyline.plans import feeds, sensor, streams
 from keyline.streaming import jobs, late
 from oracle import data_dir, spark_rows
 
@@ -146,3 +146,17 @@ def test_half_written_batches_leave_upserted_rows_alone(spark, scratch):
     rows.where("word = 'b'").withColumn("n", rows.n + 5).write.parquet(f"{scratch}/table/batch=1")
     os.makedirs(f"{scratch}/table/batch=2/_temporary/0")  # what a driver lost during its write leaves
     assert sorted(spark_rows(jobs.current_rows(spark, f"{scratch}/table", ["word"]))) == [("a", 1), ("b", 7)]
+
+
+STREAMS = {
+    "socket_line_stream": lambda spark, src: spark.read.parquet(f"{src}/text_lines.parquet").select("path", "line_no", "line"),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_feeds_of_many_files(spark, name, scratch):
+    src = data_dir("sf0.001")
+    for feed in ("sensor_feed", "text_lines"):
+        spark.read.parquet(f"{src}/{feed}.parquet").repartition(3).write.parquet(f"{scratch}/{feed}.parquet")
+    got = getattr(streams, name)(spark, scratch)
+    assert sorted(spark_rows(got)) == sorted(spark_rows(STREAMS[name](spark, src)))
