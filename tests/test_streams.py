@@ -150,6 +150,7 @@ def test_half_written_batches_leave_upserted_rows_alone(spark, scratch):
 
 STREAMS = {
     "socket_line_stream": lambda spark, src: spark.read.parquet(f"{src}/text_lines.parquet").select("path", "line_no", "line"),
+    "stream_jump_alarm": sensor.jump_alarm,
 }
 
 
