@@ -152,6 +152,7 @@ STREAMS = {
     "socket_line_stream": lambda spark, src: spark.read.parquet(f"{src}/text_lines.parquet").select("path", "line_no", "line"),
     "stream_jump_alarm": sensor.jump_alarm,
     "stream_keyed_map": sensor.key_map,
+    "stream_keyed_state": sensor.keyed_state_job,
 }
 
 
