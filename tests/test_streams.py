@@ -154,6 +154,7 @@ STREAMS = {
     "stream_keyed_map": sensor.key_map,
     "stream_keyed_state": sensor.keyed_state_job,
     "stream_rise_alarm": streams.stream_rise_alarm,
+    "stream_tumbling_count": sensor.tumbling_count,
 }
 
 
