@@ -155,6 +155,7 @@ STREAMS = {
     "stream_keyed_state": sensor.keyed_state_job,
     "stream_rise_alarm": streams.stream_rise_alarm,
     "stream_tumbling_count": sensor.tumbling_count,
+    "stream_word_count": feeds.text_word_count,
 }
 
 
