@@ -25,11 +25,21 @@ def arrival_segment(readings: DataFrame, segments: int | Sequence[int] | None =
     return time_segment(F.col("arrival_ts"), segments)
 
 
-def running_count(readings: DataFrame, segments: int | Sequence[int] | None = None) -> DataFrame:
-    """1-based position of each reading among its sensor's readings."""
-    out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(),
-                       arrival_segment(readings, segments),
-                       sums=[RunningSum("n", F.lit(1))])
+def running_count(readings: DataFrame, segments: int | Sequence[int] | None = None, counted: DataFrame | None = None) -> DataFrame:
+    """1-based position of each reading among its sensor's readings.
+
+    ``counted`` (sensor_id, counted) continues earlier readings: each of its rows goes before all readings and weighs as much
+    as those that it stands for, so no reading is joined with its sensor's count.
+    """
+    segment = arrival_segment(readings, segments)
+    if counted is None:
+        rows, weight = readings, F.lit(1)
+    else:
+        rows = readings.select("partition", "offset", "arrival_ts", "sensor_id", F.lit(1).cast("long").alias("_weight"), F.lit(False).alias("_earlier")).union(
+            counted.select(F.lit(None).cast("int"), F.lit(None).cast("long"), F.lit(None).cast("timestamp"), "sensor_id", "counted", F.lit(True)))
+        weight = F.col("_weight")
+    out = ordered_scan(rows, ["sensor_id"], arrival_order_cols(), segment, sums=[RunningSum("n", weight)])
+    out = out if counted is None else out.where("not _earlier")
     return out.select("partition", "offset", "sensor_id", "n")
 
 

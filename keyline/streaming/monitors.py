@@ -1,4 +1,4 @@
-"""Streams with state and outputs in tables: tag alarms with a status table, sensors that fall silent, running word counts.
+"""Streams with state and outputs in tables: tag alarms with a status table, sensors that fall silent, running counts.
 
 All are steps for ``keyline.streaming.ledger``.
 """
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.time import parse_duration_ms
-from keyline.operators import alarms, parsing, text
+from keyline.operators import alarms, parsing, rolling, text
 from keyline.operators.scan import numeric_segment, segment_bounds
+from keyline.streaming.ingest import unseen
 from keyline.streaming.ledger import Page, Step
 
 #: Per tag: its latest sample by sample time, the last one received, counts, and the deadline of an ongoing rise.
@@ -77,6 +78,20 @@ def silence_monitor(timeout: str = "6 hours") -> Step:
     return step
 
 
+def reading_numbers() -> Step:
+    """Numbers each sensor's readings 1, 2, 3 in order of arrival, from the sensor topic; redelivered messages count once.
+
+    Writes ``numbers`` (partition, offset, sensor_id, n) and the counts so far.  A busy sensor's readings within a batch are spread over tasks.
+    """
+    def step(batch: DataFrame, page: Page) -> None:
+        before = page.before("counts", "sensor_id string, counted bigint")
+        checked = parsing.classify_sensor_messages(unseen(batch, page))
+        readings = page.hold("readings", checked.where("reason is null").select(*parsing.READING_COLUMNS))
+        numbers = page.write("numbers", rolling.running_count(readings, counted=before))
+        page.hold("counts", numbers.select("sensor_id", F.col("n").alias("counted")).union(before).groupBy("sensor_id").agg(F.max("counted").alias("counted")))
+    return step
+
+
 def word_numbers() -> Step:
     """Numbers every occurrence of each word, from text lines in order of path and line.
 

@@ -105,3 +105,11 @@ def test_a_failed_batch_is_replayed_from_the_state_before_it(spark):
     broken[0] = False
     jobs.run(ledger.start(stream, root, step))
     assert ledger.read(spark, root, "rows").count() == 30 and ledger.read_newest(spark, root, "total").first()["n"] == 30
+
+
+def test_reading_numbers_go_on_across_batches(spark, scratch):
+    base, step = data_dir("sf0.001"), monitors.reading_numbers()
+    feed = read_table(spark, base, "sensor_feed").withColumn("us", F.unix_micros("arrival_ts"))
+    cuts = feed.agg(F.percentile_approx("us", [0.2, 0.5, 0.7])).first()[0]
+    replay(spark, feed, "us", cuts, "sensor_feed", scratch, step, ["partition", "offset", "arrival_ts", "line"])
+    assert sorted(spark_rows(ledger.read(spark, scratch, "numbers"))) == sorted(spark_rows(sensor.running_count(spark, base)))
