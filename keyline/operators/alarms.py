@@ -24,7 +24,7 @@ from keyline.session import checkpoint_root
 from keyline.operators.parsing import arrival_order_cols
 from keyline.operators.rolling import arrival_segment
 from keyline.operators.deadlines import replay_deadlines
-from keyline.operators.scan import Lookback, ordered_scan
+from keyline.operators.scan import Lookback, RunningExtreme, ordered_scan
 
 
 def jumps(readings: DataFrame, threshold: float = 10.0,
@@ -93,9 +93,20 @@ def rise_alarm(readings: DataFrame, duration: str | int = "10 seconds",
                           arrival_segment(readings, segments), duration, cancel_on_equal=True)
 
 
+def steady_clock(rows: DataFrame, order: Sequence[Column], time_col: str, segment: Column) -> DataFrame:
+    """Rows timed by the newest ``time_col`` so far in one order of all keys.
+
+    A receiver's clock may be set back; timers then wait until it is past where it was, as deadlines can only be replayed in ascending time.
+    """
+    timed = ordered_scan(rows, [], order, segment, extremes=[RunningExtreme("_newest", F.col(time_col))])
+    return timed.withColumn(time_col, F.col("_newest")).drop("_newest")
+
+
 def tag_rise_alarm(samples: DataFrame, segment: Column, duration: str | int = "10 seconds") -> DataFrame:
     """Tag alarm: values that do not fall for ``duration`` of receive time, naming the tag."""
-    return tag_messages(sustained_rise(samples, "name", [F.col("recv_id")], "received_at", segment, duration, cancel_on_equal=False))
+    order = [F.col("recv_id")]
+    timed = steady_clock(samples.select("name", "recv_id", "received_at", "value"), order, "received_at", segment)
+    return tag_messages(sustained_rise(timed, "name", order, "received_at", segment, duration, cancel_on_equal=False))
 
 
 def tag_messages(raised: DataFrame) -> DataFrame:

@@ -101,3 +101,10 @@ def test_delayed_events_fire_once_per_key_and_time(spark):
     df = readings(spark, [("a", 1, 1), ("a", 1, 2), ("b", 1, 3), ("a", 2, 4)])
     out = alarms.delayed_events(df, "5 seconds")
     assert sorted((r.sensor_id, seconds_of(r.fire_time)) for r in out.collect()) == [("a", 6), ("a", 7), ("b", 6)]
+
+
+def test_tag_alarms_wait_for_a_clock_that_was_set_back(spark):
+    rows = [("a", 0, 1), ("b", 30, 5), ("a", 2, 2), ("b", 3, 6), ("b", 4, 1), ("a", 35, 3), ("a", 41, 4), ("a", 60, 0)]
+    tags = readings(spark, rows).select(F.col("sensor_id").alias("name"), F.col("offset").alias("recv_id"), F.col("arrival_ts").alias("received_at"), "value")
+    for width in (1, 3, 100):
+        assert _alarm_seconds(alarms.tag_rise_alarm(tags, numeric_segment(F.col("recv_id"), width), "10 seconds")) == [40, 51]
