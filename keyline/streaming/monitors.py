@@ -33,8 +33,9 @@ def tag_monitor(duration: str = "10 seconds") -> Step:
         samples = page.write("samples", lines.where("reason is null").select("recv_id", "received_at", "tag_s", "name", "value"))
         known = page.before("tags", TAG_STATE)
 
-        compared = samples.select("name", "recv_id", "received_at", "value").union(known.select("name", "received.*"))
         segment = numeric_segment(F.col("recv_id"), segment_bounds(samples, F.col("recv_id")))
+        compared = page.hold("compared", alarms.steady_clock(
+            samples.select("name", "recv_id", "received_at", "value").union(known.select("name", "received.*")), [F.col("recv_id")], "received_at", segment))
         deadlines = page.hold("deadlines", alarms.rising_deadlines(
             compared, "name", [F.col("recv_id")], "received_at", segment, duration, cancel_on_equal=False,
             pending=known.where("deadline is not null").select(F.col("name").alias("key"), "deadline")))
@@ -47,7 +48,8 @@ def tag_monitor(duration: str = "10 seconds") -> Step:
             "latest struct<tag_s: bigint, recv_id: bigint, value: double>", "n bigint",
             "received struct<recv_id: bigint, received_at: timestamp, value: double>", "alarms bigint", "last_alarm timestamp", "deadline bigint")}
         part = lambda rows, **own: rows.select("name", *((own.get(c, none[c])).alias(c) for c in none))
-        news = part(samples, latest=F.struct("tag_s", "recv_id", "value"), n=F.lit(1).cast("long"), received=F.struct("recv_id", "received_at", "value"))
+        news = part(samples, latest=F.struct("tag_s", "recv_id", "value"), n=F.lit(1).cast("long"))
+        news = news.union(part(compared, received=F.struct("recv_id", "received_at", "value")))
         news = news.union(part(raised, alarms=F.lit(1).cast("long"), last_alarm=F.col("alarm_time")))
         news = news.union(part(deadlines.where(~over).withColumnRenamed("key", "name"), deadline=F.col("deadline")))
         page.hold("tags", news.union(known.withColumn("deadline", none["deadline"])).groupBy("name").agg(

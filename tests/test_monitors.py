@@ -45,6 +45,18 @@ def test_tag_monitor_equals_the_batch_jobs(spark, scale):
     assert ledger.last_done(spark, root) == 4
 
 
+@pytest.mark.parametrize("cuts", [[8], [3, 5]])
+def test_tag_monitor_keeps_time_when_the_clock_is_set_back(spark, cuts):
+    rows = [("a", 0, 1), ("b", 30, 5), ("a", 2, 2), ("b", 3, 6), ("b", 4, 1), ("a", 35, 3), ("a", 41, 4), ("a", 60, 0)]
+    feed = spark.createDataFrame([(i, EPOCH + dt.timedelta(seconds=t), "g", f"{t},{name},{value}") for i, (name, t, value) in enumerate(rows)],
+                                 "recv_id long, received_at timestamp, gateway string, line string")
+    root, step = scratch_path(spark, "monitor"), monitors.tag_monitor()
+    replay(spark, feed, "recv_id", cuts, "tag_feed", root, step, ["recv_id", "received_at", "line"])
+    ledger.close(spark, root, step, monitors.TAG_FEED)
+    raised = ledger.read(spark, root, "alarms").select("name", F.unix_seconds("alarm_time").alias("at")).collect()
+    assert sorted((r["name"], r["at"] - int(EPOCH.timestamp())) for r in raised) == [("a", 40), ("a", 51)]
+
+
 def gaps(readings, timeout):
     """Row by row over (sensor, seconds), sorted."""
     last, out = {}, []
