@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import readings, seconds_of
+from helpers import EPOCH, readings, seconds_of
 from keyline.operators import partitioning, windows
 from keyline.streaming import jobs
 
@@ -56,3 +57,15 @@ def test_delayed_events_stream_fires_timers_once(spark, tmp_path):
     got = sorted((r.sensor_id, seconds_of(r.fire_time)) for r in spark.read.parquet(out).collect())
     # timers at or before the final watermark (60 s) have fired; later ones wait for more input
     assert got == [("a", 6.0), ("a", 8.0), ("b", 7.0)]
+
+
+@pytest.mark.parametrize("size,slide", [(60, 10), (10, 10), (25, 10), (10, 25)])
+def test_sliding_counts_hold_no_copies_of_readings(spark, size, slide):
+    times = [-12, -3, 0, 0.5, 9.999, 10, 59, 60, 61, 200, 204]
+    out = windows.sliding_count(readings(spark, [("a", t, 1) for t in times] + [("b", 7, 1)]), f"{size} seconds", f"{slide} seconds")
+    got = {(r.sensor_id, seconds_of(r.window_start), seconds_of(r.window_end)): r.n for r in out.collect()}
+    base = int(EPOCH.timestamp())  # windows start at multiples of the slide since 1970
+    starts = [s for s in range(-100, 300) if (base + s) % slide == 0]
+    found = {(k, s, s + size): sum(s <= t < s + size for t in own) for k, own in (("a", times), ("b", [7])) for s in starts}
+    assert got == {k: n for k, n in found.items() if n}
+    assert "Expand" not in out._jdf.queryExecution().toString()
