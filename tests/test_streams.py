@@ -6,11 +6,12 @@ the batch boundaries; redelivered copies may straddle two files.
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from keyline.plans import feeds, sensor, streams
-from keyline.streaming import jobs, late
+from keyline.streaming import jobs, late, processors
 from oracle import data_dir, spark_rows
 
 
@@ -166,3 +167,17 @@ def test_streams_read_feeds_of_many_files(spark, name, scratch):
         spark.read.parquet(f"{src}/{feed}.parquet").repartition(3).write.parquet(f"{scratch}/{feed}.parquet")
     got = getattr(streams, name)(spark, scratch)
     assert sorted(spark_rows(got)) == sorted(spark_rows(STREAMS[name](spark, src)))
+
+
+class Offsets(dict):
+    """Map state of one key, kept in memory."""
+    containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+
+def test_new_rows_of_a_key_come_once_and_in_arrival_order():
+    offsets = Offsets({(1,): (5,)})
+    frames = [pd.DataFrame(rows, columns=["arrival_us", "partition", "offset", "value"]) for rows in (
+        [(30, 1, 7, 1.0), (10, 0, 2, 2.0), (5, 1, 5, 3.0)], [(30, 1, 7, 1.0), (10, 0, 1, 4.0), (20, 1, 6, 5.0)])]
+    assert processors._fresh_rows(iter(frames), offsets)["value"].tolist() == [4.0, 2.0, 5.0, 1.0]
+    assert offsets == {(0,): (2,), (1,): (7,)}
+    assert processors._fresh_rows(iter(frames), offsets).empty
