@@ -125,6 +125,25 @@ def test_late_side_output_is_a_subset_of_replayed_lateness(spark, landed, scratc
     assert fired.groupBy("sensor_id", "window_start_ms", "revision").count().filter("count > 1").count() == 0
 
 
+def test_late_windows_keep_state_by_groups_however_many_sensors(spark, scratch):
+    """Readings of 700 sensors in two micro-batches; the second lowers one window, repeats one, and has two late copies."""
+    arrived = pd.Timestamp("2026-03-02", tz="UTC").to_pydatetime()
+    row = lambda sensor, offset, ms, value, partition=0, at=arrived: (offset, partition, None, f"s{sensor},{ms},{value}", at)
+    first = [row(k, k, 200_000, 5.0) for k in range(700)] + [row(0, 0, 200_000, 5.0), row(1, 900, 200_001, 5.0)]
+    second = [row(0, 1000, 200_005, 4.0), row(1, 1, 200_000, 5.0), *[row(2, 1001, 90_000, 7.0)] * 2, row(3, 1002, 200_000, 9.0, None, None)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, jobs.SCHEMAS["sensor_feed"]).coalesce(1).write.mode("append").parquet(f"{scratch}/in/sensor_feed")
+        readings = jobs.stream_readings(jobs.read_landed_stream(spark, f"{scratch}/in", "sensor_feed"))
+        query = jobs.append_batches(late.window_revisions_with_late_rows(readings), f"{scratch}/out", f"{scratch}/ck")
+        jobs.run(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= late.GROUPS
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.where("revision = 1").count() == 700
+    rest = out.where("revision != 1").select("sensor_id", "window_start_ms", "revision", "partition", "offset", "value", "late")
+    assert sorted(map(tuple, rest.collect())) == [
+        ("s0", 195_000, 2, 0, 1000, 4.0, False), ("s2", 90_000, 0, 0, 1001, 7.0, True), ("s3", 195_000, 2, 0, 3, 5.0, False)]
+
+
 def test_ingest_stream_writes_readings_and_quarantine_once(spark, landed, scratch):
     folder, src, parts, _ = landed
     _publish([p for p in parts if not os.path.exists(p)])
