@@ -28,7 +28,7 @@ from keyline.operators.scan import Lookback, RunningExtreme, ordered_scan
 
 
 def jumps(readings: DataFrame, threshold: float = 10.0,
-          segments: int | Sequence[int] | None = None) -> DataFrame:
+          segments: int | Sequence[int] | None = None, busy: Sequence[str] | None = None) -> DataFrame:
     """Readings, with arrival_ts, whose value moved by ``threshold`` or more since the key's previous reading.
 
     A comparison involving NaN never fires (Spark orders NaN above every
@@ -36,7 +36,7 @@ def jumps(readings: DataFrame, threshold: float = 10.0,
     """
     out = ordered_scan(readings, ["sensor_id"], arrival_order_cols(),
                        arrival_segment(readings, segments),
-                       lookbacks=[Lookback("prev", F.col("value"), 1)])
+                       lookbacks=[Lookback("prev", F.col("value"), 1)], busy=busy)
     prev = F.get(F.col("prev"), 0)
     diff = F.abs(prev - F.col("value"))
     fired = prev.isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold))
@@ -52,7 +52,8 @@ def jump_alarm(readings: DataFrame, threshold: float = 10.0,
 
 def rising_deadlines(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
                      segment: Column, duration: str | int = "10 seconds", cancel_on_equal: bool = True,
-                     drop_copies: Sequence[str] = (), pending: DataFrame | None = None) -> DataFrame:
+                     drop_copies: Sequence[str] = (), pending: DataFrame | None = None,
+                     busy: Sequence[str] | None = None) -> DataFrame:
     """Deadlines (key, deadline in microseconds, fired) of values that keep rising for ``duration``.
 
     With ``cancel_on_equal`` an equal value, or NaN on either side, cancels a
@@ -63,7 +64,7 @@ def rising_deadlines(df: DataFrame, key: str, order: Sequence[Column], time_col:
     base = df.select(F.col(key).alias("key"), "value", F.unix_micros(time_col).alias("t"), *order, *drop_copies)
     with_prev = ordered_scan(base, ["key"], order, segment,
                              lookbacks=[Lookback("_prev", F.col("value"), 1)], drop_copies=drop_copies,
-                             keep_segment=True)
+                             keep_segment=True, busy=busy)
     prev = F.get(F.col("_prev"), 0)
     both = prev.isNotNull() & ~F.isnan(prev) & ~F.isnan("value")
     rise = both & (F.col("value") > prev)
@@ -77,20 +78,21 @@ def rising_deadlines(df: DataFrame, key: str, order: Sequence[Column], time_col:
 
 def sustained_rise(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
                    segment: Column, duration: str | int = "10 seconds",
-                   cancel_on_equal: bool = True, drop_copies: Sequence[str] = ()) -> DataFrame:
+                   cancel_on_equal: bool = True, drop_copies: Sequence[str] = (),
+                   busy: Sequence[str] | None = None) -> DataFrame:
     """Alarm times per key for values that keep rising for ``duration``; see ``rising_deadlines``.
 
     Pending deadlines fire at the end of input.
     """
-    found = rising_deadlines(df, key, order, time_col, segment, duration, cancel_on_equal, drop_copies)
+    found = rising_deadlines(df, key, order, time_col, segment, duration, cancel_on_equal, drop_copies, busy=busy)
     return found.select(F.col("key").alias(key), F.timestamp_micros("deadline").alias("alarm_time"))
 
 
 def rise_alarm(readings: DataFrame, duration: str | int = "10 seconds",
-               segments: int | Sequence[int] | None = None) -> DataFrame:
+               segments: int | Sequence[int] | None = None, busy: Sequence[str] | None = None) -> DataFrame:
     """Sensor alarm: values rising for ``duration`` of arrival time; equal values cancel."""
     return sustained_rise(readings, "sensor_id", arrival_order_cols(), "arrival_ts",
-                          arrival_segment(readings, segments), duration, cancel_on_equal=True)
+                          arrival_segment(readings, segments), duration, cancel_on_equal=True, busy=busy)
 
 
 def steady_clock(rows: DataFrame, order: Sequence[Column], time_col: str, segment: Column) -> DataFrame:
@@ -129,8 +131,10 @@ def reporting_spans(readings: DataFrame, timeout_us: int, seen: DataFrame | None
     """
     rows = readings.select("sensor_id", F.unix_micros("arrival_ts").alias("at"), F.lit(False).alias("alarmed"))
     rows = rows if seen is None else rows.union(seen)
-    return rows.groupBy("sensor_id", floor_to(F.col("at"), timeout_us).alias("stretch")).agg(
-        F.min("at").alias("first"), F.max(F.struct("at", "alarmed")).alias("last"))
+    # Plain numbers are aggregated by hashing, structs would have every reading sorted.
+    spans = rows.groupBy("sensor_id", floor_to(F.col("at"), timeout_us).alias("stretch")).agg(
+        F.min("at").alias("first"), F.max("at").alias("at"), F.max(F.when(F.col("alarmed"), F.col("at"))).alias("reported"))
+    return spans.select("sensor_id", "stretch", "first", F.struct("at", F.coalesce(F.col("reported") == F.col("at"), F.lit(False)).alias("alarmed")).alias("last"))
 
 
 def silences(spans: DataFrame, timeout_us: int) -> DataFrame:

@@ -19,7 +19,7 @@ from keyline.operators.daily import DailyTable
 from keyline.operators.routing import THRESHOLD
 from keyline.sinks import payloads, writers
 from keyline.sinks.tables import stored
-from keyline.operators.scan import segment_bounds
+from keyline.operators.scan import busy_keys, segment_bounds
 from keyline.session import scratch_path
 from keyline.sources.tables import read_table
 
@@ -383,9 +383,10 @@ def sensor_daily_health(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and day: readings, high and late ones, and jump, rise and silence alarms."""
     readings, bounds = _readings(spark, base)
     readings = stored(readings, scratch_path(spark, "readings"))
+    busy = busy_keys(readings, "sensor_id")
     return health.daily_health(
-        lateness.classify_lateness(readings, segments=bounds), alarms.jumps(readings, 10.0, bounds),
-        alarms.rise_alarm(readings, "10 seconds", bounds), alarms.gap_alarm(readings, "6 hours"))
+        lateness.classify_lateness(readings, segments=bounds), alarms.jumps(readings, 10.0, bounds, busy),
+        alarms.rise_alarm(readings, "10 seconds", bounds, busy), alarms.gap_alarm(readings, "6 hours"))
 
 
 def sensor_daily_refresh(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:

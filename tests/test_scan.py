@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import (Lookback, RunningExtreme, RunningSum, numeric_segment, ordered_scan,
+from keyline.operators.scan import (Lookback, RunningExtreme, RunningSum, busy_keys, numeric_segment, ordered_scan,
                                     segment_bounds, window_scan)
 
 
@@ -48,6 +48,18 @@ def test_segmented_equals_plain_window(spark, width, keys):
     assert _collect(got, cols) == _collect(want, cols)
 
 
+@pytest.mark.parametrize("rows", [100, 1000])
+def test_only_busy_keys_are_cut_into_segments(spark, rows):
+    df, order = _table(spark, 3), [F.col("pos"), F.col("id")]
+    busy = busy_keys(df, "k", rows)
+    assert busy == (["hot"] if rows == 100 else [])
+    spec = dict(sums=[RunningSum("n", F.lit(1))], lookbacks=[Lookback("prev", F.col("value"), 1)])
+    got = ordered_scan(df, ["k"], order, numeric_segment(F.col("pos"), 250), keep_segment=True, busy=busy, **spec).cache()
+    assert _collect(got, ["id", "n", "prev"]) == _collect(window_scan(df, ["k"], order, **spec), ["id", "n", "prev"])
+    segments = {r["k"]: r["n"] for r in got.groupBy("k").agg(F.count_distinct("_seg").alias("n")).collect()}
+    assert (segments.pop("hot") > 5) == (rows == 100) and set(segments.values()) == {1}
+
+
 def test_segment_must_only_add_columns(spark):
     df = _table(spark, 1)
     out = ordered_scan(df, ["k"], [F.col("pos"), F.col("id")], numeric_segment(F.col("pos"), 50),
